@@ -73,6 +73,9 @@ def _close(a, b, rel=1e-7, abs_=1e-9) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
+    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        import pandas as pd
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (list, tuple)):
         return isinstance(b, (list, tuple)) and len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

@@ -139,3 +139,22 @@ def split_by_hash(df: DataFrame, seed, key_cols: list[str], test_percent: int =
     when its hashed bucket in 0..99 is below ``test_percent``."""
     bucket = seeded_bucket(seed, 100, *key_cols)
     return df.withColumn(out, F.when(bucket < test_percent, F.lit("test")).otherwise(F.lit("train")))
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, salts: int = 64,
+                    salt_key: str | None = None, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (which must be a total
+    order), ranked from 1.
+
+    A group may hold a large share of all rows, so the rows are first split by
+    a salt (a hash of ``salt_key``, or of the whole row) and each (group, salt)
+    keeps only its own top k; the final ranking sees at most ``salts * k``
+    candidates per group. The result is exact: a row outside its salt's top k
+    cannot be in the group's top k.
+    """
+    key = F.col(salt_key) if salt_key else F.struct(*df.columns)
+    salted = df.withColumn("__salt", F.pmod(F.hash(key), F.lit(salts)))
+    w1 = Window.partitionBy(*group, "__salt").orderBy(*order)
+    local = salted.withColumn("__r", F.row_number().over(w1)).filter(F.col("__r") <= k).drop("__r", "__salt")
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return local.withColumn(rank_col, F.row_number().over(w2).cast("int")).filter(F.col(rank_col) <= k)

@@ -30,7 +30,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     Targets share the budget by weight. A source stops at MAX_REPEATS times its
     size, and the others share the rest by weight. In order of size per weight, the
     sources that stop come first; the level is what one unit of weight gets
-    once all earlier sources have stopped. This table has one row a source.
+    once all earlier sources have stopped, at the first source that it doesn't
+    fill. This table has one row a source.
     """
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)),
                           (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
@@ -43,7 +44,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
              / F.sum("weight").over(after))
     return (sizes.withColumn("weight", weight).withColumn("__most", MAX_REPEATS * F.col("source_size"))
             .withColumn("__ratio", F.col("__most") / F.col("weight")).withColumn("__level", level)
-            .withColumn("__level", F.min(F.when(F.col("__level") <= F.col("__ratio"), F.col("__level"))).over(whole))
+            .withColumn("__level", F.max(F.when(F.col("__level") <= F.col("__ratio"), F.col("__level"))).over(whole))
             .select("source", "source_size", "weight",
                     F.least(F.col("__most").cast("double"), F.col("weight") * F.col("__level")).alias("target")))
 
@@ -80,11 +81,11 @@ def plan_mix(documents: DataFrame, blocks: int) -> DataFrame:
         Window.partitionBy("__source").orderBy("__block")) - F.col("__sum"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("__sum").alias("source_size")))
     targets = targets.select(F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit(""))
-                                      .alias("name")).alias("__source"), "source_size", "weight", "target")
-    plan = offsets.join(targets, "__source").select("__source", "__block", "__before", "source_size", "weight", "target")
+                                      .alias("name")).alias("__source"), "source_size", F.col("weight").alias("__weight"), "target")
+    plan = offsets.join(targets, "__source").select("__source", "__block", "__before", "source_size", "__weight", "target")
     within = Window.partitionBy("__source", "__block").orderBy("__order", "doc_id", "size")
     middle = F.col("__before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    slope = F.element_at(F.create_map(*(F.lit(v) for kv in SLOPES.items() for v in kv)), F.col("weight"))
+    slope = F.element_at(F.create_map(*(F.lit(v) for kv in SLOPES.items() for v in kv)), F.col("__weight"))
     due = F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)),
                       lambda k: k * F.col("source_size") + F.col("__middle"))
     return (sized.join(plan, ["__source", "__block"]).withColumn("__middle", middle)
@@ -95,10 +96,10 @@ def plan_mix(documents: DataFrame, blocks: int) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, blocks: int) -> DataFrame:
-    """The training mix: every document as often as it is taken, in order of position."""
-    rows = plan_mix(documents.withColumnRenamed("position", "__position"), blocks)
+    """The training mix: every document as often as it is taken, in order of ``position``."""
+    rows = plan_mix(documents.drop("position"), blocks)
     return (rows.select("*", F.explode("positions").alias("position")).orderBy("position", "doc_id")
-            .drop("size", "source_size", "target", "positions", "__position"))
+            .drop("size", "source_size", "target", "positions"))
 
 
 def block_count(documents: DataFrame) -> int:

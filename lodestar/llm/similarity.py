@@ -64,8 +64,8 @@ def digest_sets(documents: DataFrame) -> DataFrame:
 def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
     """``key`` of each set and how many of its shingles occur elsewhere.
 
-    A batch's equal shingles are counted on the spot, so a frequent one travels once a batch.
-    Shingles that are compared by some of their bits may count too much, never too little.
+    A batch's equal shingles are counted on the spot, so a frequent one travels once a batch,
+    and the counts of all blocks return to the batch in which they originate. Shingles that are compared by some of their bits may count too much, never too little.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -87,23 +87,23 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
                 owners = np.where(alone, owners, NOBODY)[first].astype(np.uint16)
                 hashes = hashes[first]
                 cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
-                rows = [(int(keys[0] % blocks), keys.tobytes(), b"", b"", local.tobytes())]
+                origin = int(keys[0])
+                rows = [(origin % blocks, origin, keys.tobytes(), b"", b"", local.tobytes())]
                 for block, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     part = (hashes[a:b] * np.uint64(blocks) >> np.uint64(32)).astype(np.uint32) if blocks > 1 else (
                         hashes[a:b] >> np.uint64(32)).astype(np.uint32)
                     present, own = np.unique(owners[a:b], return_inverse=True)
-                    names = np.append(keys, 0)[np.minimum(present, len(keys))]
+                    names = keys[present[present < NOBODY]]
                     own = np.where(owners[a:b] == NOBODY, NOBODY, own).astype(np.uint16)
                     # Bytes of equal weight lie together: the high ones of sorted numbers compress well.
-                    rows.append((block, names.tobytes(), part.view(np.uint8).reshape(-1, 4).T.tobytes(),
+                    rows.append((block, origin, names.tobytes(), part.view(np.uint8).reshape(-1, 4).T.tobytes(),
                                  own.tobytes(), b""))
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*rows)],
-                                                 ["block", "names", "hashes", "owners", "local"])
+                                                 ["block", "origin", "names", "hashes", "owners", "local"])
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
-        names = [np.frombuffer(v, np.int64) for v in part["names"]]
-        starts = np.cumsum([0, *map(len, names)])
-        total = np.zeros(starts[-1], np.int64)
+        starts = np.cumsum([0, *(len(v) // 8 for v in part["names"])])
+        total = np.zeros(starts[-1], np.int32)
         hashes, owners = [], []
         for at, packed, own, local in zip(starts, part["hashes"], part["owners"], part["local"]):
             if local:
@@ -116,14 +116,20 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
         hashes, owners = hashes[order], owners[order]
         same = hashes[1:] == hashes[:-1]
         shared = owners[np.append(same, False) | np.insert(same, 0, False)] if len(hashes) else owners
-        total += np.bincount(shared[shared >= 0], minlength=len(total))
-        found = total > 0
-        return pd.DataFrame({"key": np.concatenate(names)[found], "shared": total[found]})
+        total += np.bincount(shared[shared >= 0], minlength=len(total)).astype(np.int32)
+        return pd.DataFrame({"origin": part["origin"], "names": part["names"],
+                             "counts": [total[a:b].tobytes() for a, b in zip(starts, starts[1:])]})
 
-    packed = documents.select("text").mapInArrow(
-        spread, "block long, names binary, hashes binary, owners binary, local binary")
-    return (packed.groupBy("block").applyInPandas(count, "key long, shared long")
-            .groupBy("key").agg(F.sum("shared").alias("shared")))
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        keys, at = np.unique(np.concatenate([np.frombuffer(v, np.int64) for v in part["names"]]), return_inverse=True)
+        counts = np.concatenate([np.frombuffer(v, np.int32) for v in part["counts"]])
+        return pd.DataFrame({"key": keys, "shared": np.bincount(at, counts, len(keys)).astype(np.int64)})
+
+    return (documents.select("text").mapInArrow(
+        spread, "block long, origin long, names binary, hashes binary, owners binary, local binary")
+        .groupBy("block").applyInPandas(count, "origin long, names binary, counts binary")
+        .groupBy("origin").applyInPandas(add, "key long, shared long")
+        .groupBy("key").agg(F.max("shared").alias("shared")))
 
 
 def frequency_sketch(sets: DataFrame) -> np.ndarray:
@@ -174,20 +180,39 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
             .select("doc_id", F.explode("shingles").alias("shingle")))
 
 
-def overlaps(hashes: list[np.ndarray], columns: int = 2048) -> np.ndarray:
-    """Shared shingles of all pairs of sets: the incidence matrix times its transpose."""
-    owner = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))
-    _, column, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    number = np.cumsum(count > 1) - 1
-    common = count[column] > 1
-    owner, column = owner[common], number[column[common]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    out = np.zeros((len(hashes), len(hashes)), np.float32)
-    for at in range(0, int((count > 1).sum()), columns):
-        a, b = np.searchsorted(column, (at, at + columns))
-        part = np.zeros((len(hashes), min(columns, int(column[b - 1]) - at + 1)), np.float32)
-        part[owner[a:b], column[a:b] - at] = 1
+def overlaps(hashes: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """Shared shingles of all pairs of sets: the incidence matrix times its transpose.
+
+    Columns of shingles that many of the sets have are multiplied as dense slices,
+    the others entry by entry.
+    """
+    sets = len(hashes)
+    owner = np.repeat(np.arange(sets), list(map(len, hashes)))
+    values = np.concatenate(hashes)
+    order = np.argsort(values, kind="stable")
+    owner, values = owner[order], values[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    count = np.diff(np.append(first, len(values)))
+    out = np.zeros((sets, sets), np.float32)
+
+    rare = np.repeat((count > 1) & (count <= sets // 8), count)
+    left, column = owner[rare], np.repeat(np.arange(len(count)), count)[rare]
+    at = np.arange(len(left))
+    for step in range(1, sets // 8):
+        at = at[at + step < len(left)]
+        at = at[column[at] == column[at + step]]
+        if not len(at):
+            break
+        np.add.at(out.reshape(-1), left[at] * sets + left[at + step], 1)
+    out += out.T
+
+    often = (count > 1) & (count > sets // 8)
+    column = np.repeat(np.cumsum(often) - 1, count)[np.repeat(often, count)]
+    owner = owner[np.repeat(often, count)]
+    for start in range(0, int(often.sum()), width):
+        a, b = np.searchsorted(column, (start, start + width))
+        part = np.zeros((sets, int(column[b - 1]) - start + 1), np.float32)
+        part[owner[a:b], column[a:b] - start] = 1
         out += part @ part.T
     return out
 

@@ -153,12 +153,12 @@ def score_quality(documents: DataFrame, model: Trees, keep: list[str]) -> DataFr
     Null and empty texts are scored by their (zero) statistics.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "__text"):
-            scores = model.score(document_statistics(text_bytes(batch, "__text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*keep, "score"])
+        for batch in by_bytes(batches):
+            scores = model.score(document_statistics(text_bytes(batch)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(scores)], [*keep, "score"])
 
     schema = documents.select(*keep, F.lit(0.0).alias("score")).schema
-    return documents.select(*keep, F.col("text").alias("__text")).mapInArrow(score, schema)
+    return documents.select(*keep, *(["text"] if "text" not in keep else [])).mapInArrow(score, schema)
 
 
 def classify_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

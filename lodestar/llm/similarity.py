@@ -30,6 +30,7 @@ from lodestar.session import shared_dir
 WIDTH = 5
 PERCENT = 75
 BLOCK_SHINGLES = 4_000_000  # in one block of the shingle axis
+BATCH_BYTES = 16 << 20  # of text whose equal shingles are counted together
 BLOCK_SETS = 1_500  # multiplied at once
 SKETCH_BITS = 20  # of the table of shingle frequencies: a fixed size
 NOBODY = 0xFFFF
@@ -70,7 +71,7 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         edges = (np.arange(1, blocks, dtype=object) * 2**64 // blocks).astype(np.uint64)
-        for whole in by_bytes(batches):
+        for whole in by_bytes(batches, limit=BATCH_BYTES):
             for batch in (whole.slice(at, NOBODY) for at in range(0, whole.num_rows, NOBODY)):
                 sets = {short_key(xxhash.xxh3_128_digest(s.tobytes())): s
                         for s in (shingle_set(text, known) for text in text_bytes(batch)) if len(s)}

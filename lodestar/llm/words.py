@@ -53,7 +53,7 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 
 
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text",
-             limit: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+             limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one row."""
     for batch in batches:
         sizes = np.fromiter((len(v.as_buffer()) if v.is_valid else 0 for v in batch.column(

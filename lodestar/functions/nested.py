@@ -3,7 +3,8 @@
 The text uses single or double quotes and the bare words None, True and
 False. Spark's JSON reader accepts single-quoted strings and arbitrary
 backslash escapes; the bare words are rewritten to JSON where they stand as
-values (after a colon, before a comma or closing brace). Text that still fails
+values (after a quoted key and its colon, before a comma or closing brace), and
+two-digit escapes to JSON's four digits. Text that still fails
 to parse gives NULL, which callers count and treat as an empty list.
 """
 
@@ -30,10 +31,10 @@ JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter
 
 
 def literal_to_json(text: Column) -> Column:
-    """Rewrite bare None / True / False values to JSON null / true / false."""
-    out = text
+    """Rewrite bare None / True / False values and \\xNN escapes to JSON's forms."""
+    out = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     for word, js in (("None", "null"), ("True", "true"), ("False", "false")):
-        out = F.regexp_replace(out, r"(:\s*)" + word + r"(\s*[,}\]])", "$1" + js + "$2")
+        out = F.regexp_replace(out, r"(['\"]:\s*)" + word + r"(\s*[,}\]])", "$1" + js + "$2")
     return out
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import md5_int, seeded_text
+from lodestar.session import shared_dir
 
 # Positions per block. A block is one task's worth of a long series; 2^20 rows of
 # a few columns is a few tens of MB, comfortably inside one executor core.
@@ -91,36 +92,22 @@ def carry_last_non_null(df: DataFrame, by: list[str], order: str, value: str, ou
     return out_df.withColumn(out, F.coalesce("__lprev", "__carry")).drop(blk, "__lprev", "__carry")
 
 
-def assign_position(df: DataFrame, order: list, partition_by: list[str] | None = None,
-                    out: str = "pos") -> DataFrame:
-    """Number rows from 0 in ``order`` (within ``partition_by`` groups if given).
-
-    Without groups this is a global order: Spark range-partitions the sort, so
-    only the final numbering window is single-threaded; use it for tables whose
-    size is a count of entities (segments, messages), not raw samples.
-    """
-    w = Window.orderBy(*order) if not partition_by else Window.partitionBy(*partition_by).orderBy(*order)
-    return df.withColumn(out, (F.row_number().over(w) - 1).cast("bigint"))
-
-
 def global_position(df: DataFrame, order: list, out: str = "pos") -> DataFrame:
     """Number all rows from 0 in ``order`` without gathering them into one task.
 
-    The rows are range-partitioned by the sort key; each partition numbers its
-    rows locally, and a running sum over the per-partition counts (one row per
-    partition) gives each partition its start.
+    The rows are range-partitioned by the sort key and stored with their place in
+    their partition, so that counting and numbering see the same partitions. A
+    running sum over the counts (one row per partition) gives each its start.
     """
-    sorted_df = df.orderBy(*order)
-    with_pid = sorted_df.withColumn("__pid", F.spark_partition_id())
-    w = Window.partitionBy("__pid").orderBy(*order)
-    local = with_pid.withColumn("__lpos", F.row_number().over(w) - 1)
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    starts = counts.withColumn(
-        "__start", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).drop("__n")
-    out_df = local.join(F.broadcast(starts), "__pid")
-    return out_df.withColumn(out, (F.col("__start") + F.col("__lpos")).cast("bigint")).drop(
-        "__pid", "__lpos", "__start")
+    shared_dir(df.sparkSession)
+    stored = df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("__at", 33)  # the id's upper bits number the partition, the lower 33 its rows
+    counts = stored.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
+    starts = counts.select("__pid", F.coalesce(
+        F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__start"))
+    out_df = stored.withColumn("__pid", part).join(F.broadcast(starts), "__pid")
+    local = F.col("__at") - F.shiftleft("__pid", 33)
+    return out_df.withColumn(out, (F.col("__start") + local).cast("bigint")).drop("__pid", "__at", "__start")
 
 
 def seeded_order_key(seed, *parts) -> "F.Column":

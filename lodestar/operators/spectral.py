@@ -45,10 +45,11 @@ def hann_window(width: int) -> np.ndarray:
 
 
 def hann_smooth_of(x: np.ndarray, width: int = 150) -> np.ndarray:
-    """Same-length zero-padded convolution with the normalised Hann window."""
+    """Zero-padded convolution with the normalised Hann window, as long as ``x``."""
     if len(x) == 0:
         return x.astype(float)
-    return np.convolve(x, hann_window(width), mode="same")
+    start = (width - 1) // 2
+    return np.convolve(x, hann_window(width))[start:start + len(x)]
 
 
 def corrected_moments(v: np.ndarray) -> tuple[float, float, float]:

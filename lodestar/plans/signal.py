@@ -736,13 +736,13 @@ def value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_mean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each test segment as the mean, over its samples, of the mean
     countdown seen for that sample value; count the unseen values."""
-    lookup = F.broadcast(value_lookup(spark, data_dir))
+    lookup = F.broadcast(value_lookup(spark, data_dir).withColumn("known", F.lit(True)))
     samples = read_table(spark, data_dir, "segment_samples").dropDuplicates(["seg_id", "pos"]) \
         .select("seg_id", F.col("acoustic_data").cast("int").alias("v"))
     joined = samples.join(lookup, "v", "left")
     return joined.groupBy("seg_id").agg(
         F.avg("m").alias("prediction"),
-        F.count_if(F.col("m").isNull()).cast("bigint").alias("unseen"))
+        F.count_if(F.col("known").isNull()).cast("bigint").alias("unseen"))
 
 
 SIGNAL_FEATURE_CACHE_SQL = SEGMENTS_CTE + """

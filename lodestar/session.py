@@ -39,15 +39,19 @@ def build_session(app_name: str = "lodestar", master: str | None = None,
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if session.sparkContext.master.startswith("local"):
+        shared_dir(session)
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder, shared by the whole cluster, where jobs keep tables they write.
 
-    It is the session's ``spark.checkpoint.dir``. Only where that is unset (a
-    local run or a test) does the library pick a fresh folder of its own and
-    register it as the checkpoint folder, so that later calls agree.
+    It is the session's ``spark.checkpoint.dir``. Only where that is unset in a
+    local run does the library pick a fresh folder of its own and register it as
+    the checkpoint folder, so that later calls agree. On a cluster, where
+    executors can't share such a folder, it must be set.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     local = tempfile.mkdtemp(prefix="lodestar-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -71,13 +77,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local-only helpers can test existence."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so that any cluster file system works."""
     jvm = spark.sparkContext._jvm

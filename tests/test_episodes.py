@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_frames_match
+from frames import assert_frames_match
 from lodestar.plans import episodes as ep
 
 

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match
+from frames import assert_frames_match
 from lodestar.plans import messages as ms
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match
+from frames import assert_frames_match
 from lodestar.plans import movies as mv
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match
+from frames import assert_frames_match
 from lodestar.plans import prices as px
 
 KEY = ["symbol", "date"]

@@ -1,7 +1,7 @@
 """Main text of web pages by scoring the element tree.
 
-Each paragraph passes points for its length and commas to the elements around
-it. The element with most points, discounted by its share of link text, holds
+Each paragraph passes points for its length and commas, less its share of link
+text, to the elements around it. The element with most points, discounted by its share of link text, holds
 the article; its siblings are kept if they look like part of it.
 """
 
@@ -29,8 +29,8 @@ PARAGRAPH = frozenset("p pre blockquote li td th dt dd figcaption h1 h2 h3 h4 h5
 HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _aside(page: Page) -> tuple[list[bool], list[bool]]:
-    """For each element, whether it lies in a part that isn't the article, and inside an article element."""
+def _aside(page: Page) -> list[bool]:
+    """For each element, whether it lies in a part that isn't the article."""
     aside, inside = [False], [False]
     for e in page.elements[1:]:
         body = e.tag in ARTICLE or e.tag in ("html", "body")
@@ -38,20 +38,20 @@ def _aside(page: Page) -> tuple[list[bool], list[bool]]:
         own |= not body and not inside[e.parent] and (e.tag == HEADER or HEADER in e.names)
         aside.append(aside[e.parent] or own)
         inside.append(inside[e.parent] or e.tag in ARTICLE)
-    return aside, inside
+    return aside
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by empty lines; empty if there is none."""
     page = read_page(html)
     parents = [e.parent for e in page.elements]
-    aside, _ = _aside(page)
+    aside = _aside(page)
     blocks = [b for b in page.blocks if not aside[b.element]]
     if not blocks:
         return ""
     points, chars, linked = ([0.0] * len(parents) for _ in range(3))
     for b in blocks:
-        worth = 1 + b.text.count(",") + min(len(b.text) / 100, 3)
+        worth = (1 + b.text.count(",") + min(len(b.text) / 100, 3)) * max(0, 1 - b.linked / len(b.text))
         chars[b.element] += len(b.text)
         linked[b.element] += b.linked
         at = parents[b.element] if page.elements[b.element].tag in PARAGRAPH else b.element

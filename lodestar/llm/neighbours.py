@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 BRANCHES = 8
 SAMPLE_ROWS = 20_000  # rows that the tree is fitted on
-LEAF_SAMPLE = 40  # a leaf isn't divided below this many of them
+LEAF_SHARE = 0.04  # a leaf isn't divided below this share of them: smaller ones part near neighbours
 CALIBRATION = 64  # queries whose true neighbours are found by brute force
 RECALL = 0.97
 BLOCK_ROWS = 4_096  # rows or queries compared at once
@@ -67,7 +67,7 @@ def fit_tree(rows: np.ndarray, rounds: int = 12) -> Tree:
     while todo:
         node, own = todo.pop()
         part = rows[own]
-        distinct = np.unique(part, axis=0) if len(own) > LEAF_SAMPLE else part[:0]
+        distinct = np.unique(part, axis=0) if len(own) > LEAF_SHARE * len(rows) else part[:0]
         if len(distinct) <= BRANCHES:
             tree.leaf[node], leaves = leaves, leaves + 1
             continue
@@ -115,15 +115,16 @@ def _matrix(column) -> np.ndarray:
 def compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best of ``rows`` for each query; a query is no neighbour of itself."""
     vectors, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
-    out = []
+    found = {"query_id": [], "vec_id": [], "score": []}
     for at in range(0, len(queries), 256):
         part = queries.iloc[at:at + 256]
-        for query, vector, rough in zip(part["vec_id"], part["embedding"], _matrix(part["embedding"]) @ vectors.T):
+        for query, rough in zip(part["vec_id"], _matrix(part["embedding"]) @ vectors.T):
             rough[ids == query] = -np.inf
             near = best(rough, ids, k)
             near = near[np.isfinite(rough[near])]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": rough[near]}))
-    return pd.concat(out, ignore_index=True)
+            for name, values in zip(found, (np.full(len(near), query), ids[near], rough[near])):
+                found[name].append(values)
+    return pd.DataFrame({name: np.concatenate(values) for name, values in found.items()})
 
 
 SCORED = "query_id long, vec_id long, score double"

@@ -47,18 +47,19 @@ def _widen(long: DataFrame, keys: list[str], combos: list[tuple], values: list[s
 
 
 def segment_feature_families(segs: DataFrame, size: int) -> list[DataFrame]:
-    """The per-segment feature families, each one row per segment."""
-    edge_widths = [w for w in sg.EDGE_WIDTHS if w <= size] or [max(1, size // 10)]
-    pairs = [(s, l) for s, l in sg.STA_LTA_PAIRS if l <= size]
-    basic = sg.basic_stats(segs)
-    fams = [
-        basic,
+    """The per-segment feature families, each one row per segment.
+
+    The columns are the same at every ``size``: an edge or an energy window longer
+    than the segment has no value there.
+    """
+    return [
+        sg.basic_stats(segs),
         sg.amplitude(segs),
         _widen(sg.quantiles(segs), ["p"], [(p,) for p in sg.QUANTILE_PROBS], ["q", "abs_q"], "quantile", ["iqr"]),
         sg.shape(segs),
         sg.change_trend(segs),
-        _widen(sg.edges(segs, size, edge_widths), ["edge", "width"],
-               [(e, w) for e in ("first", "last") for w in edge_widths],
+        _widen(sg.edges(segs, size).filter(F.col("width") <= size), ["edge", "width"],
+               [(e, w) for e in ("first", "last") for w in sg.EDGE_WIDTHS],
                ["mean", "std", "min", "max", "change_rate"], "edge"),
         sg.threshold_features(segs).transform(lambda t: _widen(
             t, ["threshold"], [(x,) for x in sg.THRESHOLDS], ["share_above", "q10", "q90"], "threshold")),
@@ -68,10 +69,9 @@ def segment_feature_families(segs: DataFrame, size: int) -> list[DataFrame]:
                ["mean", "std", "min", "max", "q01", "q05", "q95", "q99", "mean_change", "max_abs"], "rolling",
                ["band_upper", "band_lower"]),
         spectral_features(segs),
+        _widen(sg.sta_lta(segs).filter(F.col("long") <= size), ["short", "long"], sg.STA_LTA_PAIRS, ["mean_ratio"],
+               "sta_lta"),
     ]
-    if pairs:
-        fams.append(_widen(sg.sta_lta(segs, pairs), ["short", "long"], pairs, ["mean_ratio"], "sta_lta"))
-    return fams
 
 
 def impute_and_scale(table: DataFrame, keys: list[str], keep: list[str]) -> DataFrame:

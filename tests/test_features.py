@@ -23,6 +23,11 @@ def test_feature_table_is_complete_and_standardised(spark, sf01):
     assert ((np.abs(stds - 1) < 1e-9) | (stds == 0)).all()
 
 
+def test_columns_do_not_depend_on_the_segment_size(spark, sf01):
+    short, long = (ft.feature_table(sig.load_segments(spark, sf01, n), n) for n in (300, 2500))
+    assert short.columns == long.columns
+
+
 def test_raw_basic_features_equal_segment_stats(spark, sf01):
     size = 1500
     raw = ft.feature_table(sig.load_segments(spark, sf01, size), size).select(

@@ -1,19 +1,20 @@
 """Boosted trees with validation stopping after a patience window.
 
 MLlib's own validation stop ends at the first round that does not improve.
-Here the ensemble is grown to ``max_iter`` rounds on the training rows, the
-validation error after every round is computed by one distributed pass
-(``evaluateEachIteration``), and the round count is the best one before the
-error has failed to improve for ``patience`` rounds. The model is then refit
-with exactly that many rounds; boosting is deterministic for a fixed seed, so
-the refit equals the first rounds of the long fit.
+Here the ensemble is grown on the training rows, and the validation error after
+every round is computed by one distributed pass (``evaluateEachIteration``).
+While the best round lies within ``patience`` rounds of the end, the ensemble
+is grown to twice its length; boosting is deterministic for a fixed seed, so
+the longer fit starts with the same rounds. The model keeps the rounds up to
+the best one.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +33,41 @@ def best_round(errors: list[float], patience: int) -> int:
     return best_i + 1
 
 
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The ensemble cut to its first ``rounds`` trees."""
+    gateway, jvm = SparkContext._active_spark_context._gateway, SparkContext._active_spark_context._jvm
+    ml = jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(ml.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(jvm.double, rounds)
+    for i, tree in enumerate(model._java_obj.trees()[:rounds]):
+        trees[i] = tree
+        weights[i] = float(model.treeWeights[i])
+    return model._copyValues(GBTRegressionModel(ml.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)))
+
+
 def fit_boosted(rows: DataFrame, features: list[str], label: str, valid_col: str, loss: str = "squared",
-                max_iter: int = 300, patience: int = 200, **params) -> tuple[PipelineModel, int]:
+                patience: int = 200, **params) -> tuple[PipelineModel, int]:
     """Fit a boosted regressor on rows where ``valid_col`` is false, stopping on the
-    validation rows (``valid_col`` true) after ``patience`` rounds without gain."""
+    validation rows (``valid_col`` true) after ``patience`` rounds without gain.
+    Without validation rows the model has ``patience`` rounds."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    train = rows.filter(~F.col(valid_col))
-    valid = rows.filter(F.col(valid_col))
-    defaults = dict(maxDepth=3, stepSize=0.05, subsamplingRate=0.8, seed=5)
-    defaults.update(params)
-
-    def fit(n: int) -> PipelineModel:
-        gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType=loss, maxIter=n, **defaults)
-        return Pipeline(stages=[assembler, gbt]).fit(train)
-
-    long = fit(max_iter)
-    if valid.limit(1).count() == 0:
-        return long, max_iter
-    errors = long.stages[-1].evaluateEachIteration(assembler.transform(valid), loss)
-    rounds = best_round(list(errors), patience)
-    return (long if rounds == max_iter else fit(rounds)), rounds
+    train = assembler.transform(rows.filter(~F.col(valid_col))).select("features", label).persist()
+    valid = assembler.transform(rows.filter(F.col(valid_col))).select("features", label).persist()
+    settings = dict(maxDepth=3, stepSize=0.05, subsamplingRate=0.8, seed=5) | params
+
+    def fit(n: int) -> GBTRegressionModel:
+        return GBTRegressor(featuresCol="features", labelCol=label, lossType=loss, maxIter=n, **settings).fit(train)
+
+    try:
+        if valid.limit(1).count() == 0:
+            return PipelineModel([assembler, fit(patience)]), patience
+        grown = patience + max(patience // 4, 1)
+        while True:
+            model = fit(grown)
+            rounds = best_round(list(model.evaluateEachIteration(valid, loss)), patience)
+            if rounds + patience <= grown:
+                return PipelineModel([assembler, first_rounds(model, rounds)]), rounds
+            grown *= 2
+    finally:
+        train.unpersist()
+        valid.unpersist()

@@ -15,7 +15,7 @@ from lodestar.functions.nested import LIST_SCHEMAS, failed, parse_list, parsed_o
 from lodestar.operators.ordering import seeded_bucket
 from lodestar.session import job_dir, path_exists, rename_path, run_dir
 from lodestar.sources.sinks import fingerprint, upsert, write_keyed_csv
-from lodestar.sources.tables import read_table, table_path
+from lodestar.sources.tables import read_table, table_state
 
 NUMERIC_FIELDS = ["budget", "revenue", "runtime", "popularity"]
 TEXT_FIELDS = ["release_date", "status"]
@@ -336,17 +336,18 @@ def movie_revenue_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     feats = movie_feature_table(spark, data_dir).withColumn("label", F.col("log_revenue"))
     train = feats.filter(training_movie()).withColumn("is_valid", seeded_bucket(seed, 100, "id") < 20)
     test = feats.filter(~training_movie())
-    params = {"input": table_path(data_dir, "movies"), "features": FEATURES, "model": "gbt-v1", "seed": seed}
+    inputs = [table_state(spark, data_dir, t) for t in ("movies", "movie_fixes")]
+    params = {"input": inputs, "features": FEATURES, "model": "gbt-v1", "seed": seed}
     path = f"{model_dir or job_dir(spark, 'movie_revenue_models')}/fp={fingerprint(params)}"
     if path_exists(spark, path):
         model = PipelineModel.load(path)
     else:
-        model, _ = fit_boosted(train, FEATURES, "label", "is_valid", loss="squared", max_iter=300, patience=50,
+        model, _ = fit_boosted(train, FEATURES, "label", "is_valid", loss="squared", patience=50,
                                maxDepth=1, stepSize=0.05, minInstancesPerNode=3, seed=seed)
         staging = f"{path}-staging-{uuid.uuid4().hex}"
         model.save(staging)
         rename_path(spark, staging, path)
     scored = model.transform(test).select(
-        "id", "revenue", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("prediction"))
+        "id", "revenue", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("prediction")).checkpoint()
     write_keyed_csv(scored, out_path or run_dir(spark, "movie_revenue_predictions"))
     return scored

@@ -15,8 +15,8 @@ from lodestar.models.linear import fit_ols, predict_linear
 from lodestar.operators.windows import PRICE_WIDTHS, rolling_quantiles, rolling_slopes, rolling_stats
 from lodestar.plans.signal import pearson
 from lodestar.session import job_dir, run_dir
-from lodestar.sources.sinks import fingerprint, materialize, write_parquet
-from lodestar.sources.tables import read_table, table_path
+from lodestar.sources.sinks import materialize, write_parquet
+from lodestar.sources.tables import read_table, table_state
 
 SYM = ["symbol"]
 
@@ -447,7 +447,7 @@ def price_strategy_report(spark: SparkSession, data_dir: str, train_share: float
     q = q.withColumn("is_test", F.col("pos") >= F.floor(n * train_share)) \
         .withColumn("next_close", F.lead("close").over(w))
     feats = strategy_features(q)
-    params = {"input": table_path(data_dir, "daily_quotes"), "features": STRATEGY_FEATURES,
+    params = {"input": table_state(spark, data_dir, "daily_quotes"), "features": STRATEGY_FEATURES,
               "train_share": train_share, "model": "ols-v1"}
     base = model_dir or job_dir(spark, "price_strategy_models")
     coefs, _ = materialize(spark, base, params, lambda: fit_ols(
@@ -475,8 +475,3 @@ def strategy_baseline_rmse(spark: SparkSession, data_dir: str, train_share: floa
     q = q.withColumn("is_test", F.col("pos") >= F.floor(n * train_share)).withColumn("next_close", F.lead("close").over(w))
     return q.filter(F.col("is_test") & F.col("next_close").isNotNull()).groupBy("symbol").agg(
         F.sqrt(F.avg((F.col("close") - F.col("next_close")) ** 2)).alias("rmse_naive"))
-
-
-def model_fingerprint(data_dir: str, train_share: float = 0.8) -> str:
-    return fingerprint({"input": table_path(data_dir, "daily_quotes"), "features": STRATEGY_FEATURES,
-                        "train_share": train_share, "model": "ols-v1"})

@@ -19,7 +19,7 @@ from lodestar.operators.ordering import (DEFAULT_BLOCK, blocked_running_sum, car
 from lodestar.operators.spectral import spectral_features
 from lodestar.session import job_dir, run_dir
 from lodestar.sources.sinks import materialize, write_parquet
-from lodestar.sources.tables import read_table, table_path
+from lodestar.sources.tables import read_table, table_state
 
 SEG = sg.SEG
 SIZE = sg.DEFAULT_SEGMENT_SIZE
@@ -754,12 +754,12 @@ FROM segs GROUP BY run_id, segment
 
 def cached_segment_table(spark: SparkSession, data_dir: str, size: int = SIZE,
                          cache_dir: str | None = None) -> tuple[DataFrame, bool]:
-    """The segment statistics table, built once per (input, size) and reused.
+    """The segment statistics table, built once per size and contents of the input, and reused.
 
     Returns the table and whether this call built it.
     """
     base = cache_dir or job_dir(spark, "segment_feature_cache")
-    params = {"input": table_path(data_dir, "lab_signal"), "size": size, "features": "stats-v1"}
+    params = {"input": table_state(spark, data_dir, "lab_signal"), "size": size, "features": "stats-v1"}
 
     def build() -> DataFrame:
         return sg.basic_stats(load_segments(spark, data_dir, size)).select(

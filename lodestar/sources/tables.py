@@ -8,6 +8,7 @@ row groups a plan actually needs (column pruning and filter pushdown).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "lab_signal": "run_id bigint, pos bigint, acoustic_data smallint, time_to_failure float",
@@ -39,6 +40,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """What identifies the present contents of an input table: its path, and the number,
+    bytes and hashed names, sizes and modification times of its files. Only the
+    files' listing is read."""
+    path = table_path(data_dir, name)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = files.agg(F.count("path").alias("files"), F.sum("length").alias("bytes"),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return {"path": path, **state.asDict()}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -26,7 +26,7 @@ def test_best_round_waits_for_patience():
 
 
 def test_ensemble_grows_past_its_first_length(rows):
-    model, rounds = trees.fit_boosted(rows, ["a", "b"], "y", "valid", patience=5)
+    model, rounds = trees.fit_boosted(rows, ["a", "b"], "y", "valid", patience=5, stepSize=0.5)
     assert rounds > 10 and len(model.stages[-1].trees) == rounds
 
 

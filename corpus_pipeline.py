@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.bpe import VOCABULARY, decode_ids, encode_texts, read_ranks
+from lodestar.llm.bpe import VOCABULARY, read_ranks, round_trip
 from lodestar.llm.mixing import block_count, mix_documents
 from lodestar.llm.quality_trees import fit_quality, score_quality
 from lodestar.llm.secrets import scan_secrets
@@ -67,7 +67,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     keep = ["doc_id", "lang", "source", "digest"]
     rows = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    return decode_ids(encode_texts(rows, ranks, keep), ranks).select(
+    return round_trip(rows, ranks, keep).select(
         "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
         (F.sha2("decoded", 256) == F.col("digest")).alias("intact"))
 

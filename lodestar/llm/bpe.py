@@ -76,38 +76,52 @@ class Codec:
         return count
 
 
+def encoded(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column, the text ``__text``, has become ``token_ids``."""
+    for batch in by_bytes(batches, "__text"):
+        ids = [np.array(codec.encode(text or ""), np.int32) for text in batch.column("__text").to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
+            [*batch.schema.names[:-1], "token_ids"])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
+    """Batches with one more column, the bytes that ``token_ids`` stand for."""
+    for batch in batches:
+        texts = [codec.decode(v.values.to_pylist() if v.is_valid else []) for v in batch.column("token_ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                         [*batch.schema.names, "decoded"])
+
+
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every document and its ``token_ids``; none for null and empty texts."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    schema = documents.select(*keep, F.expr("cast(null as array<int>)").alias("token_ids")).schema
+    return documents.select(*keep, F.col("text").alias("__text")).mapInArrow(
+        lambda batches: encoded(batches, Codec(shared.value)), schema)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
-        for batch in by_bytes(batches, "__text"):
-            ids = [np.array(codec.encode(text or ""), np.int32) for text in batch.column(len(keep)).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
-                [*keep, "token_ids"])
 
-    schema = documents.select(*keep, F.expr("cast(null as array<int>)").alias("token_ids")).schema
-    return documents.select(*keep, F.col("text").alias("__text")).mapInArrow(encode, schema)
+def decode_ids(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """All columns of ``tokens`` with ``decoded``, the bytes that its ``token_ids`` stand for."""
+    shared = tokens.sparkSession.sparkContext.broadcast(ranks)
+    rows = tokens.drop("decoded")
+    return rows.mapInArrow(lambda batches: decoded(batches, Codec(shared.value)),
+                           rows.select("*", F.lit(b"").alias("decoded")).schema)
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """All columns of ``encoded`` with ``decoded``, the bytes that its ``token_ids`` stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-    names = [c for c in encoded.columns if c != "decoded"]
+def round_trip(documents: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, in one pass: each task needs one Python process, not two."""
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    kept = documents.select(*(c for c in keep if c != "decoded"), F.col("text").alias("__text"))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
-        for batch in batches:
-            ids = batch.column(names.index("token_ids"))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([codec.decode(v.values.to_pylist() if v.is_valid else []) for v in ids],
-                                          pa.binary())], [*names, "decoded"])
+        yield from decoded(encoded(batches, codec), codec)
 
-    rows = encoded.select(*names)
-    return rows.mapInArrow(decode, rows.select("*", F.lit(b"").alias("decoded")).schema)
+    schema = kept.drop("__text").select("*", F.expr("cast(null as array<int>)").alias("token_ids"),
+                                        F.lit(b"").alias("decoded")).schema
+    return kept.mapInArrow(both, schema)
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -118,7 +132,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, vocabulary: str | Non
     """
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return decode_ids(encode_texts(documents, ranks, ["doc_id"]), ranks).select(
+    return round_trip(documents, ranks, ["doc_id"]).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -80,11 +80,12 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
                 keys = np.fromiter(sets, np.int64, len(sets))
                 owners = np.repeat(np.arange(len(sets), dtype=np.uint16), list(map(len, sets.values())))
                 hashes = np.concatenate(list(sets.values()))
+                sets.clear()
                 order = np.argsort(hashes)
                 hashes, owners = hashes[order], owners[order]
                 first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
                 alone = first & np.concatenate([first[1:], [True]])
-                local = np.bincount(owners[~alone], minlength=len(sets)).astype(np.int32)
+                local = np.bincount(owners[~alone], minlength=len(keys)).astype(np.int32)
                 owners = np.where(alone, owners, NOBODY)[first].astype(np.uint16)
                 hashes = hashes[first]
                 cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
@@ -105,19 +106,21 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
     def count(part: pd.DataFrame) -> pd.DataFrame:
         starts = np.cumsum([0, *(len(v) // 8 for v in part["names"])])
         total = np.zeros(starts[-1], np.int32)
-        hashes, owners = [], []
-        for at, packed, own, local in zip(starts, part["hashes"], part["owners"], part["local"]):
+        # Hash and owner share a number: one array is sorted in place. Owner 0 is nobody.
+        ends = np.cumsum([0, *(len(v) // 2 for v in part["owners"])])
+        both = np.empty(ends[-1], np.uint64)
+        for at, a, b, packed, own, local in zip(starts, ends, ends[1:], part["hashes"], part["owners"], part["local"]):
             if local:
                 total[at:at + len(local) // 4] = np.frombuffer(local, np.int32)
-            own = np.frombuffer(own, np.uint16).astype(np.int64)
-            owners.append(np.where(own == NOBODY, -1, own + at))
-            hashes.append(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0])
-        hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-        order = np.argsort(hashes)
-        hashes, owners = hashes[order], owners[order]
-        same = hashes[1:] == hashes[:-1]
-        shared = owners[np.append(same, False) | np.insert(same, 0, False)] if len(hashes) else owners
-        total += np.bincount(shared[shared >= 0], minlength=len(total)).astype(np.int32)
+            own = np.frombuffer(own, np.uint16)
+            both[a:b] = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+            both[a:b] <<= np.uint64(32)
+            both[a:b] |= np.where(own == NOBODY, 0, own + np.uint64(at + 1)).astype(np.uint64)
+        both.sort()
+        same = both[1:] >> np.uint64(32) == both[:-1] >> np.uint64(32)
+        shared = both[np.append(same, False) | np.insert(same, 0, False)] if len(both) else both
+        shared = (shared & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        total += np.bincount(shared[shared > 0] - 1, minlength=len(total)).astype(np.int32)
         return pd.DataFrame({"origin": part["origin"], "names": part["names"],
                              "counts": [total[a:b].tobytes() for a, b in zip(starts, starts[1:])]})
 

@@ -142,7 +142,11 @@ def fit_languages(documents: DataFrame, ranks: dict[bytes, int], rows: int = 300
     keys = piece_keys(ranks)
     if not share:
         return LanguageModel([], np.zeros(0), keys, np.zeros((len(keys), 0)))
-    picked = (known.select("doc_id", "lang", F.row_number().over(
+    # The lowest hashes are taken. Twice the share that is needed goes on to be sorted, whatever the language's size.
+    highest = F.create_map(*(F.lit(v) for lang, n in share.items()
+                             for v in (lang, min(2 * rows / n, 1.0) * 2.0**64 - 2.0**63)))
+    low = known.where(F.xxhash64("doc_id").cast("double") <= F.element_at(highest, F.col("lang")))
+    picked = (low.select("doc_id", "lang", F.row_number().over(
         Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("__nth"))
         .where(F.col("__nth") <= rows).select("doc_id", "lang"))
 

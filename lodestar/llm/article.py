@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.markup import Page, read_page
+from lodestar.llm.markup import Page, name_words, read_page
 from lodestar.llm.words import by_bytes
 
 # Elements that never belong to an article, and words of a class, id or role that say the same.
@@ -23,22 +23,74 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert
     menu modal nav navbar navigation newsletter notice notification pagination pager popup promo promotion
     recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split())
+# Those of parts that can outweigh a short article: only a page title shows that one is the page's wrapper.
+WORDY_NAMES = frozenset("""alert banner comment comments consent cookie cookies dialog discussion disqus gdpr login
+    modal newsletter notice notification popup replies respond signup subscribe""".split())
+# Whole ids of such parts within an article, where other ids are mostly anchors named after a heading.
+ASIDE_IDS = frozenset("comments disqus_thread related-posts respond sidebar".split())
 HEADER = "header"  # a page's header, not an article's
 ARTICLE = frozenset(("article", "main"))
 PARAGRAPH = frozenset("p pre blockquote li td th dt dd figcaption h1 h2 h3 h4 h5 h6".split())
 HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+WRAPPERS = frozenset("form div section table tbody tr td center".split())
 
 
-def _aside(page: Page) -> list[bool]:
-    """For each element, whether it lies in a part that isn't the article."""
-    aside, inside = [False], [False]
+def _marked(page: Page) -> list[bool]:
+    """For each element, whether its tag, class, role or id names a part that isn't the article."""
+    marked, inside = [False], [False]
     for e in page.elements[1:]:
+        names = e.names
+        if inside[e.parent]:
+            named = e.tag == "div" and "section" not in names and e.id.lower() in ASIDE_IDS
+        else:
+            names = names | name_words(e.id) if e.id and e.tag not in PARAGRAPH else names
+            named = e.tag == HEADER or HEADER in names
         body = e.tag in ARTICLE or e.tag in ("html", "body")
-        own = e.tag in ASIDE or not body and not e.names.isdisjoint(ASIDE_NAMES)
-        own |= not body and not inside[e.parent] and (e.tag == HEADER or HEADER in e.names)
-        aside.append(aside[e.parent] or own)
+        marked.append(e.tag in ASIDE or not body and (named or not names.isdisjoint(ASIDE_NAMES)))
         inside.append(inside[e.parent] or e.tag in ARTICLE)
-    return aside
+    return marked
+
+
+def _under(page: Page, marked: list[bool]) -> list[bool]:
+    """For each element, whether it or one around it is marked."""
+    under = [False]
+    for e, own in zip(page.elements[1:], marked[1:]):
+        under.append(under[e.parent] or own)
+    return under
+
+
+def _aside(page: Page) -> list[bool]:
+    """For each element, whether it lies in a part that isn't the article.
+
+    A mark doesn't count on what holds the article element, or most of the text
+    that isn't linked: that is a wrapper, such as a form around the whole page.
+    """
+    elements, marked = page.elements, _marked(page)
+    under = _under(page, marked)
+    if not any(marked):
+        return under
+    plain, titled, free = [0] * len(elements), [e.tag == "h1" for e in elements], 0
+    for b in page.blocks:
+        worth = max(0, len(b.text) - b.linked)
+        plain[b.element] += worth
+        free += 0 if under[b.element] else worth
+    for i in range(len(elements) - 1, 0, -1):
+        plain[elements[i].parent] += plain[i]
+        titled[elements[i].parent] |= titled[i]
+    # Comments and teasers can be article elements too, within marked parts.
+    bodies = [i for i, e in enumerate(elements) if e.tag in ARTICLE and plain[i]]
+    chief = max([i for i in bodies if elements[i].tag == "main" or not under[i]]
+                or [i for i in bodies if plain[i] > free], key=plain.__getitem__, default=0)
+    at = chief
+    while at:
+        marked[at] = False
+        at = elements[at].parent
+    within = [not chief]
+    for i, e in enumerate(elements[1:], 1):
+        within.append(i == chief or within[e.parent])
+        if marked[i] and within[i] and 2 * plain[i] > plain[chief] and e.tag in WRAPPERS:
+            marked[i] = not titled[i] and not WORDY_NAMES.isdisjoint(e.names | name_words(e.id))
+    return _under(page, marked)
 
 
 def main_text(html: str) -> str:

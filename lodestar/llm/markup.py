@@ -21,10 +21,11 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass
 class Element:
-    """An element: its tag, the words of its class, id and role, and its parent's number."""
+    """An element: its tag, the words of its class and role, its id, and its parent's number."""
 
     tag: str
     names: frozenset[str]
+    id: str
     parent: int
     hidden: bool
     linked: bool
@@ -41,10 +42,15 @@ class Block:
 
 @dataclass
 class Page:
-    elements: list[Element] = field(default_factory=lambda: [Element("", frozenset(), 0, False, False)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", frozenset(), "", 0, False, False)])
     blocks: list[Block] = field(default_factory=list)
 
 
+def name_words(text: str) -> frozenset[str]:
+    """The words of a class, id or role, which hyphens, digits or capitals part."""
+    return frozenset(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", text).lower()))
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -78,13 +84,13 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         own = {k: v or "" for k, v in attrs}
-        words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(
-            own.get(k, "") for k in ("class", "id", "role"))).lower()) if own else ()
+        names = name_words(own.get("class", "") + " " + own.get("role", "")) if own else frozenset()
         above = self.page.elements[self.open[-1]]
         hidden = above.hidden or tag in INVISIBLE or "hidden" in own or own.get("aria-hidden") == "true" or bool(
             _HIDDEN.search(own.get("style", "")))
         self.open.append(len(self.page.elements))
-        self.page.elements.append(Element(tag, frozenset(words), self.open[-2], hidden, above.linked or tag == "a"))
+        self.page.elements.append(
+            Element(tag, names, own.get("id", ""), self.open[-2], hidden, above.linked or tag == "a"))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:

@@ -2,7 +2,8 @@
 
 Each paragraph passes points for its length and commas, less its share of link
 text, to the elements around it. The element with most points, discounted by its share of link text, holds
-the article; its siblings are kept if they look like part of it.
+the article. Without an article element around it, all else that isn't marked as
+an aside is kept too, unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ ASIDE_IDS = frozenset("comments disqus_thread related-posts respond sidebar".spl
 HEADER = "header"  # a page's header, not an article's
 ARTICLE = frozenset(("article", "main"))
 PARAGRAPH = frozenset("p pre blockquote li td th dt dd figcaption h1 h2 h3 h4 h5 h6".split())
+LINKS = 0.5  # share of link text from which a part beside the article is a list of links
 HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 WRAPPERS = frozenset("form div section table tbody tr td center".split())
 
@@ -124,16 +126,18 @@ def main_text(html: str) -> str:
     while at and page.elements[at].tag not in ARTICLE:
         at = parents[at]
     if at:
-        kept = [at]
-    else:
-        def belongs(i: int) -> bool:
-            e = page.elements[i]
-            return score[i] >= max(2, score[best] / 5) or e.tag in HEADING or (
-                e.tag == "p" and chars[i] > 0 and density[i] < 0.25)
-
-        kept = [best, *(i for i in range(1, len(parents)) if best and parents[i] == parents[best] and belongs(i))]
-    spans = [(i, last[i]) for i in kept]
-    return "\n\n".join(b.text for b in blocks if any(a <= b.element <= z for a, z in spans))
+        return "\n\n".join(b.text for b in blocks if at <= b.element <= last[at])
+    around, at = set(), best
+    while at:
+        at = parents[at]
+        around.add(at)
+    # Beside the best element and those around it, only lists of links are left out.
+    kept = [best not in around]
+    for i, e in enumerate(page.elements[1:], 1):
+        kept.append(i == best or i not in around and (
+            kept[e.parent] if e.parent not in around else e.tag in HEADING or density[i] < LINKS))
+    return "\n\n".join(b.text for b in blocks if kept[b.element] or (
+        b.element in around and b.linked < LINKS * len(b.text)))
 
 
 def extract_articles(pages: DataFrame, keep: list[str]) -> DataFrame:

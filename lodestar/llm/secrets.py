@@ -21,8 +21,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 # Candidates of the structural kinds.
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*)-----END \1-----")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]*)-----END \1-----")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+# How a key begins in base64; its lines may go on after breaks, which JSON and settings files write with a backslash.
+KEY_HEAD = re.compile(r"(?:M[A-I][A-Za-z0-9+/]{10}|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]*")
+DER_HEAD = re.compile(rb"0(?:[\x1e-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\x00-\x03]", re.DOTALL)
+LETTER = re.compile(r"[A-Za-z0-9+/]")
+LINE_OR_BREAK = re.compile(r"([A-Za-z0-9+/]+)|(?:\\+[nrt]?|\s)+")
+PADDING = re.compile(r"(?:=|\\+u003[dD]){0,2}")
+ESCAPE = re.compile(r"\\+(?:u00([0-9A-Fa-f]{2})|[nrt])?")
 ENCODED_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 
@@ -31,7 +38,12 @@ BASE = KINDS[:3]
 
 
 def _decode(text: str) -> bytes | None:
-    """The bytes of standard or URL-safe base64, padded or not; None if it isn't any."""
+    """The bytes of standard or URL-safe base64, padded or not; None if it isn't any.
+
+    White space and escaped characters, as in JSON, may part it.
+    """
+    if "\\" in text:
+        text = ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "", text)
     text = re.sub(r"\s", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
@@ -54,6 +66,18 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, start, start + size) if start + size <= end else None
 
 
+def _container_end(data: bytes) -> int:
+    """Where an OpenSSH container ends, after its public keys and the private part; 0 if it has none."""
+    def skip(at: int, fields: int) -> int:
+        for _ in range(fields):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        return at
+
+    at = skip(15, 3)  # cipher, key derivation and its options, each after its length
+    keys = int.from_bytes(data[at:at + 4], "big")
+    return skip(at + 4, keys + 1) if 1 <= keys <= 16 else 0
+
+
 def is_private_key(data: bytes | None) -> bool:
     """Whether bytes hold one private key: an OpenSSH container, or a DER sequence
     that its elements fill exactly, beginning with a small version number and
@@ -92,15 +116,52 @@ def is_signed_token(header: str, claims: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def wrapped_key(text: str, start: int) -> int | None:
+    """The end of the private key whose base64 begins at ``start`` and may go on over lines.
+
+    The key's own length tells how many letters belong to it: they must end where a line does.
+    """
+    before = text[max(start - 2, 0):start]
+    if LETTER.match(before[-1:]) and not (before[0] == "\\" and before[1] in "nrt"):
+        return None
+    head = _decode(text[start:start + 12]) or b""
+    if head[:1] == b"0":
+        if not DER_HEAD.match(head):
+            return None
+        width = max(head[1] - 128, 0)
+        size = 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
+        most = -(-size * 4 // 3)
+    else:
+        size, most = 0, len(text)
+    lines, count, at = [], 0, start
+    while count < most and (part := LINE_OR_BREAK.match(text, at)):
+        at = part.end()
+        if part[1]:
+            count += len(part[1])
+            lines.append((part[1], count, at))
+    letters = "".join(line for line, _, _ in lines)
+    data = _decode(letters[:count - (count % 4 == 1)]) or b""
+    size = size or _container_end(data)
+    end = next((end for _, count, end in lines if count == -(-size * 4 // 3)), None)
+    if end is None or not is_private_key(data[:size]):
+        return None
+    return PADDING.match(text, end).end()
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """All spans as (start, kind number, end), ordered; ends are exclusive code points."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     keys = {(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_private_key(_decode(m[2]))}
+    keys |= {(m.start(), 3, end) for m in KEY_HEAD.finditer(text) if (end := wrapped_key(text, m.start()))}
     keys |= {(m.start(), 3, m.end()) for m in ENCODED.finditer(text) if is_private_key(_decode(m[0]))}
     keys |= {(m.start(), 3, m.end()) for m in ENCODED_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))}
-    spans += keys
+    last = 0
+    for start, kind, end in sorted(keys, key=lambda k: (k[0], -k[2])):
+        if end > last:  # otherwise it is a part of the key before
+            spans.append((start, kind, end))
+            last = end
     spans += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     return sorted(spans)
 

@@ -16,7 +16,7 @@ from lodestar.llm.bpe import VOCABULARY, read_ranks, round_trip
 from lodestar.llm.mixing import block_count, mix_documents
 from lodestar.llm.quality_trees import fit_quality, score_quality
 from lodestar.llm.secrets import scan_secrets
-from lodestar.llm.similarity import similar_documents
+from lodestar.llm.similarity import compare_documents, text_hash
 from lodestar.session import run_dir
 
 MIN_QUALITY = 0.3
@@ -43,10 +43,11 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each class of near copies.
 
-    Of rows that repeat both id and text one stays. Rows without an id stay.
+    Rows that repeat an id with another text are documents of their own; of rows
+    that repeat both one stays. Rows without an id stay.
     """
-    extra = similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    extra = compare_documents(docs).where("not first").selectExpr("doc_id as __id", "text_hash as __hash").distinct()
+    kept = docs.join(extra, (F.col("doc_id") == F.col("__id")) & (text_hash() == F.col("__hash")), "left_anti")
     return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
@@ -47,19 +47,25 @@ def short_key(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "little", signed=True)
 
 
+def text_hash() -> Column:
+    """Tells the texts of rows with one doc_id apart."""
+    return F.xxhash64("text")
+
+
 def digest_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id`` with the size of each document's set, its 128-bit digest and short key."""
+    """``doc_id`` and ``text_hash`` with the size of each document's set, its 128-bit digest and short key."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in by_bytes(batches):
             sets = [shingle_set(text, known) for text in text_bytes(batch)]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), pa.array(digests),
-                 pa.array(list(map(short_key, digests)), pa.int64())], ["doc_id", "n_shingles", "digest", "key"])
+                [batch.column(0), batch.column(1), pa.array(list(map(len, sets)), pa.int64()), pa.array(digests),
+                 pa.array(list(map(short_key, digests)), pa.int64())],
+                ["doc_id", "text_hash", "n_shingles", "digest", "key"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_shingles long, digest binary, key long")
+    return documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text").mapInArrow(
+        digest, "doc_id long, text_hash long, n_shingles long, digest binary, key long")
 
 
 def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
@@ -161,7 +167,7 @@ def frequency_sketch(sets: DataFrame) -> np.ndarray:
 
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
-    """``shingle`` and ``doc_id`` for the rarest shingles of each set.
+    """``shingle`` and ``node`` for the rarest shingles of each set.
 
     Two sets of which three quarters overlap share one of the quarter, and one
     more, that come first in any common order; here, of frequency.
@@ -178,10 +184,10 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
                 first = np.lexsort((hashes, seen))[:size]
                 out.append(hashes[first[seen[first] > 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))],
-                                             ["doc_id", "shingles"])
+                                             ["node", "shingles"])
 
-    return (sets.select("doc_id", "hashes").mapInArrow(pick, "doc_id long, shingles array<long>")
-            .select("doc_id", F.explode("shingles").alias("shingle")))
+    return (sets.select("node", "hashes").mapInArrow(pick, "node long, shingles array<long>")
+            .select("node", F.explode("shingles").alias("shingle")))
 
 
 def overlaps(hashes: list[np.ndarray], width: int = 2048) -> np.ndarray:
@@ -250,7 +256,7 @@ def multiply(part: pd.DataFrame) -> pd.DataFrame:
     for _, group in part.groupby("family"):
         if len(group) > 1:
             side = group["side"].to_numpy() if group["crossed"].iloc[0] else None
-            ids = group["doc_id"].to_numpy()
+            ids = group["node"].to_numpy()
             parent, links = link_sets([np.frombuffer(v, np.uint64) for v in group["hashes"]],
                                       group["copies"].to_numpy(), side)
             out.append(pd.DataFrame({"a": ids, "b": ids[parent], "links": links}))
@@ -260,62 +266,77 @@ def multiply(part: pd.DataFrame) -> pd.DataFrame:
 def link_groups(sets: DataFrame, families: DataFrame, count: int) -> DataFrame:
     """Rows ``a``, ``b``, ``links`` of all sets in ``families``: a spanning forest with link counts."""
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    side = F.pmod(F.xxhash64("doc_id"), "blocks")
+    side = F.pmod(F.xxhash64("node"), "blocks")
     alone = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(count // BLOCK_SETS + 1)).alias("task"),
                              F.lit(-1).cast("long").alias("low"), F.lit(-1).cast("long").alias("high")))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(
         F.col("family").alias("task"), F.least(k, "side").alias("low"), F.greatest(k, "side").alias("high")))
-    placed = (sets.join(families.join(sizes, "family"), "doc_id").withColumn("side", side)
-              .select("doc_id", "hashes", "copies", "family", "side",
+    placed = (sets.join(families.join(sizes, "family"), "node").withColumn("side", side)
+              .select("node", "hashes", "copies", "family", "side",
                       F.explode(F.when(F.col("blocks") == 1, alone).otherwise(pairs)).alias("at"))
               .select("*", "at.*").withColumn("crossed", F.col("low") != F.col("high")).drop("at"))
     return placed.groupBy("task", "low", "high").applyInPandas(multiply, "a long, b long, links long")
 
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
+def compare_documents(documents: DataFrame) -> DataFrame:
+    """The columns of ``similar_documents``, with ``text_hash`` and ``first`` of every row.
 
-    Documents link when their sets overlap by PERCENT of their union or more;
-    ``component_id`` is the smallest doc_id reachable by links, and ``n_links``
-    counts the documents linked directly. Null and empty texts link with
-    nothing. Rows that repeat a doc_id are documents of their own with one id.
-    Rows without a doc_id have no component.
+    ``first`` is false for all rows of a component but those of its smallest doc_id
+    and, if that has several texts, of one of them. Rows without a doc_id are first.
     """
     shared_dir(documents.sparkSession)
     digests = digest_sets(documents).checkpoint()
+    # Each distinct set is a node with a number of its own, since a doc_id can stand for several texts.
     classes = (digests.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "key")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                    F.count("*").alias("copies")))
+               .agg(F.min(F.struct("doc_id", "text_hash")).alias("least"), F.first("n_shingles").alias("n_shingles"),
+                    F.count("*").alias("copies"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     total = digests.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     shared = shared_counts(documents, total // BLOCK_SHINGLES + 1)
-    likely = (classes.join(shared, "key")
-              .where(100 * F.col("shared") >= PERCENT * F.col("n_shingles")).select("digest", "doc_id", "copies"))
+    likely = (classes.join(shared, "key").where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
+              .select("least.*", "node", "digest", "copies"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in by_bytes(batches):
             sets = [shingle_set(text, known).tobytes() for text in text_bytes(batch)]
             right = pa.array([xxhash.xxh3_128_digest(s) == d for s, d in zip(sets, batch.column(1).to_pylist())])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), pa.array(sets)],
-                                             ["doc_id", "digest", "copies", "hashes"]).filter(right)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sets)],
+                                             ["node", "copies", "hashes"]).filter(right)
 
-    sets = (documents.select("doc_id", "text").join(likely, "doc_id").select("doc_id", "digest", "copies", "text")
-            .mapInArrow(measure, "doc_id long, digest binary, copies long, hashes binary")
-            .dropDuplicates(["digest"]).drop("digest").checkpoint())
+    sets = (documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text")
+            .join(likely, ["doc_id", "text_hash"]).select("node", "digest", "copies", "text")
+            .mapInArrow(measure, "node long, copies long, hashes binary").dropDuplicates(["node"]).checkpoint())
     rare = rare_shingles(sets).checkpoint()
-    heads = rare.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = rare.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     families = connected_components(
-        rare.join(heads, "shingle").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"))
+        rare.join(heads, "shingle").select(F.col("node").alias("a"), F.col("head").alias("b"))).select(
+        "node", F.col("component").alias("family"))
     links = link_groups(sets, families, sets.count()).checkpoint()
-    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "doc_id")
-    found = (classes.join(links.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links")), "doc_id", "left")
-             .join(components, "doc_id", "left")
-             .select("digest", F.coalesce("component", "doc_id").alias("component_id"),
+    members = connected_components(links.select("a", "b")).join(classes.select("node", "least"), "node")
+    leaders = members.groupBy("component").agg(F.min("least").alias("leader"))
+    members = members.join(leaders, "component").select("node", "leader")
+    found = (classes.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+             .join(members, "node", "left")
+             .select("digest", F.coalesce("leader", "least").alias("leader"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    has_id = F.col("doc_id").isNotNull()
     return digests.join(found, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-        .alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        "doc_id", "n_shingles", F.when(has_id, F.coalesce("leader.doc_id", "doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_hash",
+        (~has_id | F.col("leader").isNull() | (F.col("leader") == F.struct("doc_id", "text_hash"))).alias("first"))
+
+
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
+
+    Documents link when their sets overlap by PERCENT of their union or more;
+    ``component_id`` is the smallest doc_id reachable by links, and ``n_links``
+    counts the documents linked directly. Null and empty texts link with
+    nothing. Rows that repeat a doc_id are documents of their own with one id.
+    Rows without a doc_id have no component.
+    """
+    return compare_documents(documents).drop("text_hash", "first")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from lodestar.llm import neighbours, similarity
 from lodestar.llm.components import connected_components
 
@@ -52,6 +53,21 @@ def test_near_copies_of_odd_tables(documents):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in rows) == [(0, 0), (7, 7), (7, 7), (8, 8)]
 
 
+def test_texts_that_share_an_id_stay_apart(spark, documents):
+    def text(name, end=""):
+        return " ".join(f"{name}{k}" for k in range(40)) + end
+
+    rows = [(1, text("a")), (5, text("a", " x")), (5, text("b")), (5, text("b")), (6, text("b", " x")),
+            (5, text("c")), (7, text("c", " x")), (8, text("d")), (8, text("d", " x")), (8, text("D")), (9, None), (9, "")]
+    found = similarity.similar_documents(documents(rows)).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["n_links"]) for r in found) == [
+        (1, 1, 1), (5, 1, 1), (5, 5, 1), (5, 5, 2), (5, 5, 2), (6, 5, 2), (7, 5, 1), (8, 8, 2), (8, 8, 2), (8, 8, 2),
+        (9, 9, 0), (9, 9, 0)]
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, documents(rows), "").collect()]
+    assert sorted(k for k in kept if k[0] < 8) == [(1, text("a")), (5, text("b")), (5, text("c"))]
+    assert [i for i, _ in kept if i >= 8].count(8) == 1 and {(9, None), (9, "")} <= set(kept)
+
+
 def test_overlaps_by_both_ways():
     rng = np.random.default_rng(3)
     sets = [np.unique(np.append(rng.integers(0, 400, 60), 1000)).astype(np.uint64) for _ in range(40)]

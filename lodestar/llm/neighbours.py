@@ -2,7 +2,7 @@
 
 Every row lies in one leaf. A query walks the tree best bin first, by a priority
 queue, and visits as many leaves as were needed on calibration queries to reach
-the wanted recall against brute force.
+the wanted recall against brute force, and more if those hold too few rows.
 """
 
 from __future__ import annotations
@@ -46,14 +46,18 @@ class Tree:
                 todo += [(child, own[near == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves in order of their centres' inner product with the query."""
+    def visit(self, query: np.ndarray, leaves: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves in order of their centres' inner product with the query.
+
+        More follow until they hold ``least`` rows, by the row counts ``sizes``.
+        """
         near = self.centres @ query
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(self.leaf[node])
+                held += sizes.get(self.leaf[node], 0) if sizes else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (-near[child], child))
         return found
@@ -183,11 +187,12 @@ def search(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def route(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             if part.num_rows:
-                leaves = [shared.value.visit(v, visits) for v in _matrix(part.column(1).to_pylist())]
+                leaves = [shared.value.visit(v, visits, sizes, k + 1) for v in _matrix(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(leaves, pa.list_(pa.int64()))],
                                                  ["vec_id", "embedding", "leaves"])
 
     placed = rows.mapInArrow(place, "vec_id long, embedding array<double>, leaf long")
+    sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
     routed = (queries.mapInArrow(route, "vec_id long, embedding array<double>, leaves array<long>")
               .select("vec_id", "embedding", F.explode("leaves").alias("leaf")))
 

@@ -104,6 +104,13 @@ def test_nearest_vectors_reach_their_recall(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_small_leaves_still_give_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "leaves_for_recall", lambda *_: 1)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(100, 4)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert neighbours.search(table, table.where("vec_id < 5"), 20).count() == 100
+
+
 def test_nearest_vectors_of_few_rows(spark):
     table = spark.createDataFrame([(20, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.search(table, table.where("vec_id = 20"), 20).collect()] == [(20, 1, 1, 1.0)]

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,34 +36,51 @@ END = 1  # the id that ends a document
 SLACK = 0.02
 CLASSES = 32  # shorter pieces than the last class has follow each other
 MERGED_TASKS = 32  # whose unfinished sequences meet in one task
-REMEMBERED = 300_000  # words whose tokens a process keeps
+REMEMBERED = 1_000_000  # words whose tokens a process keeps
+
+
+# Byte-level vocabularies write a byte as a visible character: its own in Latin-1, or the next free one from U+0100.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARS = {byte: 0x100 + k for k, byte in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
+STOPS = string.punctuation.encode()
 
 
 class WordTokens(dict):
     """Token ids of words, as little-endian bytes of 32-bit numbers.
 
-    The tokenizer drops white space and never joins tokens across it, so that
-    a text's ids are those of its words, and a word is only tokenized once.
+    The tokenizer drops white space and never joins tokens across it, so that a text's ids are those of
+    its words, and a word is only tokenized once. Nor does it join a run of letters with signs behind it.
+    Words of Latin letters need no other preparation than lower case.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # special tokens' names in a text are plain text
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        lower = word.lower()
+        letters = lower.rstrip(STOPS)
+        text = letters.decode()
+        if not text.isalpha() or max(text) > "\xff":
+            ids = [*self.tokenizer.encode(word.decode(), add_special_tokens=False).ids]
+        elif len(letters) < len(word):
+            value = self[word] = self[letters] + self[lower[len(letters):]]
+            return value
+        elif lower != word:
+            value = self[word] = self[lower]
+            return value
+        else:
+            piece = text.lower().encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = [token.id for token in self.model.tokenize(piece)]
+        value = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return value
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
         if len(self) > REMEMBERED:
             self.clear()
-        new = [word for word in set(words) if word not in self]
-        plain = [word for word in new if word.isalpha()]  # ASCII letters only, so one piece of the split pattern
-        for word in plain:
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
-            self[word] = np.array(ids, "<u4").tobytes()
-        other = [word for word in new if not word.isalpha()]
-        for word, found in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
 @functools.cache

@@ -35,6 +35,11 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     path = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) \

@@ -7,7 +7,7 @@ one frame.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,15 +28,31 @@ def segment_apply(windows: DataFrame, by: list[str], order: str, function: Calla
     """One row for each group ``by``: its keys and what ``function`` returns for the group's rows in ``order``.
 
     ``function`` gets a pandas frame of the other columns and returns a value for each of ``columns``; None and
-    NaN become NULL. A group must fit into a task.
+    NaN become NULL. A group must fit into a task. Tasks read sorted rows and call ``function`` whenever the key
+    changes, so that many small groups cost little more than their calls.
     """
     schema = output_schema([windows.schema[c] for c in by], columns)
 
-    def call(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        values = function(rows.drop(columns=by).sort_values(order, ignore_index=True))
-        return pd.DataFrame([[*keys, *values]], columns=schema.names)
-
-    return null_for_nan(windows.groupBy(*by).applyInPandas(call, schema), by)
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, by):
+            yield pd.DataFrame([[*key, *function(group.drop(columns=by).reset_index(drop=True))]
+                                for key, group in rows.groupby(by, sort=False)], columns=schema.names)
+
+    return null_for_nan(windows.repartition(*by).sortWithinPartitions(*by, order).mapInPandas(call, schema), by)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted rows again, but cut where a key ends; keys are never NULL."""
+    held = None
+    for rows in batches:
+        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+        if len(rows):
+            last = int((rows[by] == rows[by].iloc[-1]).all(axis=1).sum())
+            if last < len(rows):
+                yield rows.iloc[:-last]
+            held = rows.iloc[-last:]
+    if held is not None:
+        yield held
 
 
 def null_for_nan(table: DataFrame, keys: list[str]) -> DataFrame:

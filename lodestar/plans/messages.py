@@ -17,6 +17,7 @@ from lodestar.operators.ordering import global_position, seeded_order_key, top_k
 from lodestar.session import path_exists, rename_path, run_dir
 from lodestar.sources.sinks import write_parquet
 from lodestar.sources.tables import read_table
+from lodestar.sources.text_files import read_csv_with_rejects
 
 MESSAGES_CTE = """
 WITH m AS (
@@ -43,12 +44,15 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_messages(read_table(spark, data_dir, "short_messages"))
 
 
-def read_messages_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a headerless export of messages (polarity, id, date, query, user, text)
-    in its declared encoding; quoted fields keep their commas and quotes."""
+def messages_csv_ingest(spark: SparkSession, path: str, encoding: str = "UTF-8", quarantine: str | None = None) -> DataFrame:
+    """Read a headerless export of messages (polarity, id, date, query, user, text) without losing a record.
+
+    ``rejected`` holds the raw text of broken records, which are also written to a quarantine table.
+    """
     schema = "polarity int, msg_id bigint, posted string, query string, user_name string, text string"
-    return (spark.read.schema(schema).option("encoding", encoding).option("quote", '"').option("escape", '"')
-            .option("multiLine", False).csv(path))
+    records = read_csv_with_rejects(spark, path, schema, encoding)
+    write_parquet(records.where("rejected is not null").select("rejected"), quarantine or run_dir(spark, "rejected_messages"))
+    return records
 
 
 def messages_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

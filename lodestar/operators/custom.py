@@ -7,20 +7,22 @@ one frame.
 
 from __future__ import annotations
 
+import itertools
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 FRAME_BLOCK = 1 << 17  # rows whose frames are computed together, or one frame's width if that is more
 
 
 def output_schema(keys: list[StructField], columns: str) -> StructType:
     """``keys`` followed by the caller's columns, given as DDL such as ``'mean double, rows long'``."""
-    return StructType(keys + _parse_datatype_string(columns).fields)
+    return StructType(keys + StructType.fromDDL(columns).fields)
 
 
 def segment_apply(windows: DataFrame, by: list[str], order: str, function: Callable[[pd.DataFrame], Sequence],
@@ -55,6 +57,34 @@ def whole_groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.
         yield held
 
 
+_LOADED: dict[str, Callable] = {}  # by call of batch_score, in each worker process
+
+
+def batch_score(samples: DataFrame, key: str, order: str, value: str, model: bytes, load: Callable[[bytes], Callable],
+                batch_size: int = 100, out: str = "prediction") -> DataFrame:
+    """``key`` and a prediction for every series, by a model that was made elsewhere.
+
+    ``load`` turns the content of the model's file into a function that takes a list of series, each an array of its
+    ``value`` in ``order``, and returns a number for each. It is called once in every worker process, and then with
+    ``batch_size`` series at a time, fewer at a task's end. NaN becomes NULL.
+    """
+    content, call_id = samples.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+    schema = output_schema([samples.schema[key]], f"{out} double")
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if call_id not in _LOADED:
+            _LOADED.clear()
+            _LOADED[call_id] = load(content.value)
+        series = ((name, group.to_numpy()) for rows in whole_groups(batches, [key])
+                  for name, group in rows.groupby(key, sort=False)[value])
+        while batch := list(itertools.islice(series, batch_size)):
+            names, values = zip(*batch)
+            yield pd.DataFrame({key: names, out: np.asarray(_LOADED[call_id](list(values)), float)})
+
+    placed = samples.select(key, order, value).repartition(key).sortWithinPartitions(key, order)
+    return null_for_nan(placed.mapInPandas(call, schema), [key])
+
+
 def null_for_nan(table: DataFrame, keys: list[str]) -> DataFrame:
     """NaN in floating-point columns other than ``keys`` stands for a missing value."""
     floats = {c for c, kind in table.dtypes if kind in ("double", "float") and c not in keys}

@@ -8,7 +8,6 @@ its segmentations, so no single segmentation has to be chosen.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.bpe import VOCABULARY, read_ranks
 from lodestar.llm.words import by_bytes, key_remainder
 
-PIECE_BYTES = 8  # a piece fits into one 64-bit number
-WORD_BYTES = 24  # longer words are scored in parts of this size
-LETTER = re.compile(r"[^\W\d_]")
+WORD_BYTES = 32  # longer words are rare, and scored one by one
 UNKNOWN = "und"
 FOREIGN = 0.02  # share of words that a text may borrow from any language
 
@@ -31,33 +28,59 @@ FOREIGN = 0.02  # share of words that a text may borrow from any language
 _BREAKS = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
 def letter_words(text: str) -> list[bytes]:
-    """The lower-case words of a text, without digits and signs, in parts of WORD_BYTES."""
-    words = text.lower().encode("utf-8", "replace").translate(_BREAKS).split()
-    if max(map(len, words), default=0) <= WORD_BYTES:
-        return words
-    return [w[i:i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)]
+    """The lower-case words of a text, without ASCII digits and signs."""
+    return text.lower().encode("utf-8", "replace").translate(_BREAKS).split()
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+class Pieces:
+    """All pieces of a vocabulary that a word can hold, lower-cased, and all single bytes.
+
+    ``numbers`` are their sorted hashes, whose places number the pieces; ``place`` finds a piece by its bytes.
+    """
 
+    def __init__(self, ranks: dict[bytes, int]):
+        pieces = {p.strip().lower() for p in ranks} | {bytes([b]) for b in range(1, 256)}
+        known = sorted((self.number(p), p) for p in pieces if p and p == p.translate(_BREAKS) or len(p) == 1)
+        self.numbers = np.array([n for n, _ in known], np.uint64)
+        self.place = {p: k for k, (_, p) in enumerate(known)}
+        self.longest = max(map(len, self.place))
 
-def piece_keys(ranks: dict[bytes, int]) -> np.ndarray:
-    """Sorted numbers of the vocabulary's short pieces, lower-cased, and of all single bytes."""
-    pieces = {p.strip().lower() for p in ranks} | {bytes([b]) for b in range(1, 256)}
-    return np.sort(np.array([int.from_bytes(p, "big") for p in pieces
-                             if 0 < len(p) <= PIECE_BYTES and b"\0" not in p], np.uint64))
+    def __len__(self) -> int:
+        return len(self.place)
 
+    @staticmethod
+    def number(piece: bytes) -> int:
+        total = 0
+        for byte in piece:
+            total = (total * int(_BASE) + byte) % 2**64
+        return total
 
-def piece_edges(words: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """Word sizes, and for each end and length the words that have a piece there, and which."""
+
+def piece_edges(words: list[bytes], vocabulary: Pieces) -> tuple[np.ndarray, list[tuple]]:
+    """Word sizes, and for each end and length the words that have a piece there, and which.
+
+    A piece's hash grows byte by byte from its end, for all words at once.
+    """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    chars = np.array(words, f"S{WORD_BYTES}").view(np.uint8).reshape(len(words), WORD_BYTES).astype(np.uint64)
-    edges = []
+    width = max(int(sizes.max(initial=0)), 1)
+    chars = np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width).astype(np.uint64)
+    edges, numbers = [], vocabulary.numbers
     for end in range(1, int(sizes.max(initial=0)) + 1):
         rows = np.flatnonzero(sizes >= end)
-        key = np.zeros(len(rows), np.uint64)
-        for length in range(1, min(end, PIECE_BYTES) + 1):
-            key |= chars[rows, end - length] << np.uint64(8 * (length - 1))
-            piece = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            known = keys[piece] == key
+        number, power = np.zeros(len(rows), np.uint64), np.ones(1, np.uint64)
+        for length in range(1, min(end, vocabulary.longest) + 1):
+            number += chars[rows, end - length] * power
+            power = power * _BASE
+            piece = np.minimum(np.searchsorted(numbers, number), len(numbers) - 1)
+            known = numbers[piece] == number
             edges.append((end, end - length, rows[known], piece[known]))
     return sizes, edges
 
@@ -71,31 +94,56 @@ def forward(sizes: np.ndarray, edges: list[tuple], pieces: np.ndarray) -> np.nda
     return reach
 
 
+def log_long_word(word: bytes, vocabulary: Pieces, pieces: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of all segmentations of a word of any length, by language.
+
+    Only the sums up to the last few positions are kept, scaled so that they neither vanish nor overflow.
+    """
+    scale, reach = np.zeros(pieces.shape[1]), [np.ones(pieces.shape[1])]
+    for end in range(1, len(word) + 1):
+        total = np.zeros(pieces.shape[1])
+        for length in range(1, min(end, vocabulary.longest) + 1):
+            piece = vocabulary.place.get(word[end - length:end])
+            if piece is not None:
+                total += reach[-length] * pieces[piece]
+        reach = [*reach[1 - vocabulary.longest:], total] if vocabulary.longest > 1 else [total]
+        if end % 16 == 0:
+            scale += np.log(total)
+            reach = [r / total for r in reach]
+    return scale + np.log(reach[-1])
+
+
 @dataclass
 class LanguageModel:
     """Languages with the log of their prior and their piece probabilities."""
 
     languages: list[str]
     prior: np.ndarray
-    keys: np.ndarray
+    vocabulary: Pieces
     pieces: np.ndarray
 
     def log_words(self, words: list[bytes], step: int = 20_000) -> np.ndarray:
         """Log probability of each word in each language."""
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        out = np.zeros((len(words), len(self.languages)))
-        for at in range(0, len(words), step):
-            part = order[at:at + step]
-            sizes, edges = piece_edges([words[i] for i in part], self.keys)
-            chance = forward(sizes, edges, self.pieces)[sizes, np.arange(len(part))]
-            out[part] = np.log((1 - FOREIGN) * chance + FOREIGN * chance.mean(axis=1, keepdims=True))
-        return out
+        short = sum(len(w) <= WORD_BYTES for w in words)
+        logs = np.zeros((len(words), len(self.languages)))
+        for at in range(0, short, step):
+            part = order[at:min(at + step, short)]
+            sizes, edges = piece_edges([words[i] for i in part], self.vocabulary)
+            logs[part] = np.log(forward(sizes, edges, self.pieces)[sizes, np.arange(len(part))])
+        for i in order[short:]:
+            logs[i] = log_long_word(words[i], self.vocabulary, self.pieces)
+        if not len(words):
+            return logs
+        most = logs.max(axis=1, keepdims=True)
+        chance = np.exp(logs - most)
+        return most + np.log((1 - FOREIGN) * chance + FOREIGN * chance.mean(axis=1, keepdims=True))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability; UNKNOWN and 0 without letters."""
         index: dict[bytes, int] = {}
         found = [np.fromiter((index.setdefault(w, len(index)) for w in letter_words(text)), np.int64)
-                 if text and LETTER.search(text) else None for text in texts]
+                 if text and has_letter(text) else None for text in texts]
         logs = self.log_words(list(index)) if self.languages else None
         names, scores = [], []
         for ids in found:
@@ -110,14 +158,14 @@ class LanguageModel:
         return names, scores
 
 
-def fit_pieces(counts: np.ndarray, words: list[bytes], keys: np.ndarray, rounds: int = 4,
+def fit_pieces(counts: np.ndarray, words: list[bytes], vocabulary: Pieces, rounds: int = 4,
                step: int = 20_000) -> np.ndarray:
     """Piece probabilities by language that best explain word counts, by expectation maximisation."""
-    pieces = np.full((len(keys), counts.shape[1]), 1 / len(keys))
+    pieces = np.full((len(vocabulary), counts.shape[1]), 1 / len(vocabulary))
     for _ in range(rounds):
         seen = np.full(pieces.shape, 0.01)
         for at in range(0, len(words), step):
-            sizes, edges = piece_edges(words[at:at + step], keys)
+            sizes, edges = piece_edges(words[at:at + step], vocabulary)
             before = forward(sizes, edges, pieces)
             after = np.zeros_like(before)
             own = sizes, np.arange(len(sizes))
@@ -127,7 +175,7 @@ def fit_pieces(counts: np.ndarray, words: list[bytes], keys: np.ndarray, rounds:
                 after[start, rows] += share
                 share *= before[start, rows]
                 for k in range(counts.shape[1]):
-                    seen[:, k] += np.bincount(piece, share[:, k], len(keys))
+                    seen[:, k] += np.bincount(piece, share[:, k], len(vocabulary))
         pieces = seen / seen.sum(axis=0)
     return pieces
 
@@ -135,13 +183,13 @@ def fit_pieces(counts: np.ndarray, words: list[bytes], keys: np.ndarray, rounds:
 def fit_languages(documents: DataFrame, ranks: dict[bytes, int], rows: int = 300) -> LanguageModel:
     """Learn from the text and ``lang`` of at most ``rows`` documents of each language.
 
-    Priors come from all the documents. Rows without a language or key are left out.
+    Priors come from all the documents. Words of more than WORD_BYTES bytes are scored, but not learned from. Rows without a language or key are left out.
     """
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     share = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    keys = piece_keys(ranks)
+    vocabulary = Pieces(ranks)
     if not share:
-        return LanguageModel([], np.zeros(0), keys, np.zeros((len(keys), 0)))
+        return LanguageModel([], np.zeros(0), vocabulary, np.zeros((len(vocabulary), 0)))
     # The lowest hashes are taken. Twice the share that is needed goes on to be sorted, whatever the language's size.
     highest = F.create_map(*(F.lit(v) for lang, n in share.items()
                              for v in (lang, min(2 * rows / n, 1.0) * 2.0**64 - 2.0**63)))
@@ -153,7 +201,7 @@ def fit_languages(documents: DataFrame, ranks: dict[bytes, int], rows: int = 300
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter((lang, w) for lang, text in zip(*(c.to_pylist() for c in batch.columns))
-                           for w in letter_words(text or ""))
+                           for w in letter_words(text or "") if len(w) <= WORD_BYTES)
             yield pa.RecordBatch.from_pydict({"lang": [k[0] for k in seen], "word": [k[1] for k in seen],
                                               "n": list(seen.values())})
 
@@ -165,7 +213,7 @@ def fit_languages(documents: DataFrame, ranks: dict[bytes, int], rows: int = 300
     counts = np.zeros((len(words), len(languages)))
     counts[[row[bytes(w)] for w in table["word"]], [column[v] for v in table["lang"]]] = table["n"]
     prior = np.log([share[v] / sum(share.values()) for v in languages])
-    return LanguageModel(languages, prior, keys, fit_pieces(counts, words, keys))
+    return LanguageModel(languages, prior, vocabulary, fit_pieces(counts, words, vocabulary))
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

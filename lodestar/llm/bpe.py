@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from lodestar.llm.words import by_bytes
 # The published split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# White space as the pattern knows it, in runs that its look-ahead would take too deep.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,7 +45,14 @@ class Codec:
             self.tokens[rank] = token
 
     def encode(self, text: str) -> list[int]:
-        return self._encode(text, 0, len(text))
+        """Token ids. A long run of white space is one piece, but for its last character if text follows."""
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._encode(text, start, run.start())
+            ids += self.plain._encode_single_piece(text[run.start():end])
+            start = end
+        return ids + self._encode(text, start, len(text))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of any part of an encoding; parts concatenate."""

@@ -233,7 +233,7 @@ def link_sets(hashes: list[np.ndarray], copies: np.ndarray, side: np.ndarray | N
     With ``side``, only sets of different sides are compared.
     """
     sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
-    linked = overlaps(hashes) * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes[None, :])
+    linked = overlaps(hashes).astype(np.int64) * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes[None, :])
     np.fill_diagonal(linked, False)
     if side is not None:
         linked &= side[:, None] != side[None, :]

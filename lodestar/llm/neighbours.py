@@ -102,31 +102,29 @@ def usable(rows: DataFrame) -> DataFrame:
             .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0)))
 
 
-def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the ``k`` highest scores of a row, ties to smaller ids."""
-    if len(scores) > k:
-        least = np.partition(scores, -k)[-k]
-        near = np.flatnonzero(scores >= least)
-    else:
-        near = np.arange(len(scores))
-    return near[np.lexsort((ids[near], -scores[near]))][:k]
-
-
 def _matrix(column) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column])
 
 
 def compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best of ``rows`` for each query; a query is no neighbour of itself."""
+    """The ``k`` best of ``rows`` for each query, ties to smaller ids; a query is no neighbour of itself.
+
+    A matrix product finds those that can be among them. Its rounding depends on a vector's place, so these are
+    scored again one by one: equal vectors have equal scores.
+    """
     vectors, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
+    longest = np.sqrt((vectors * vectors).sum(axis=1).max())
     found = {"query_id": [], "vec_id": [], "score": []}
     for at in range(0, len(queries), 256):
         part = queries.iloc[at:at + 256]
-        for query, rough in zip(part["vec_id"], _matrix(part["embedding"]) @ vectors.T):
+        asked = _matrix(part["embedding"])
+        for query, vector, rough in zip(part["vec_id"], asked, asked @ vectors.T):
             rough[ids == query] = -np.inf
-            near = best(rough, ids, k)
-            near = near[np.isfinite(rough[near])]
-            for name, values in zip(found, (np.full(len(near), query), ids[near], rough[near])):
+            least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+            near = np.flatnonzero((rough >= least - 1e-12 * longest * np.linalg.norm(vector)) & np.isfinite(rough))
+            exact = (vectors[near] * vector).sum(axis=1)
+            order = np.lexsort((ids[near], -exact))[:k]
+            for name, values in zip(found, (np.full(len(order), query), ids[near][order], exact[order])):
                 found[name].append(values)
     return pd.DataFrame({name: np.concatenate(values) for name, values in found.items()})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
 from lodestar.llm import neighbours, similarity
@@ -115,3 +116,23 @@ def test_nearest_vectors_of_few_rows(spark):
     table = spark.createDataFrame([(20, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in neighbours.search(table, table.where("vec_id = 20"), 20).collect()] == [(20, 1, 1, 1.0)]
     assert neighbours.search(table.limit(0), table.limit(0), 20).count() == 0
+
+
+def test_very_long_texts_link_at_the_bound():
+    shared, own = 99_999, 33_333
+    first = np.arange(shared + own, dtype=np.uint64)  # three quarters of the union, to the shingle
+    for second, linked in ((first[:shared], True), (first[:shared - 1], False)):
+        _, links = similarity.link_sets([first, second], np.ones(2, np.int64), None)
+        assert bool(links[0]) is linked
+
+
+def test_equal_vectors_come_in_the_order_of_their_ids():
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        base = rng.normal(size=(7, 48))
+        rows = pd.DataFrame({"vec_id": rng.permutation(300), "embedding": list(base[rng.integers(0, 7, 300)])})
+        got = neighbours.compare(rows.iloc[:30], rows, 60).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        vectors = dict(zip(rows["vec_id"], rows["embedding"]))
+        for query, own in got.groupby("query_id"):
+            want = sorted((-float((vectors[v] * vectors[query]).sum()), v) for v in vectors if v != query)[:60]
+            assert own["vec_id"].tolist() == [v for _, v in want]

@@ -255,7 +255,8 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, passes: int = 5, it
     vectorizer fixed to that vocabulary (unknown words ignored). Training runs
     in passes; after each pass the model is published under ``model_dir`` and
     the next pass starts from its weights, so an interrupted fit resumes from
-    the last complete pass. Returns, per test message, the probability of
+    the last complete pass. Test accuracy and cross-entropy are written to a report
+    beside the model. Returns, per test message, the probability of
     label 1 and the prediction (probability > 0.5).
     """
     m = load_messages(spark, data_dir).filter(F.col("label").isNotNull())
@@ -288,8 +289,10 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, passes: int = 5, it
             rename_path(spark, staging, path)
         weights = model.weights
     prob = vector_to_array("probability")[1]
-    return model.transform(test).select("msg_id", "label", prob.alias("probability"),
-                                        (prob > 0.5).cast("int").alias("prediction"))
+    scored = model.transform(test).select("msg_id", "label", prob.alias("probability"),
+                                          (prob > 0.5).cast("int").alias("prediction")).checkpoint()
+    write_parquet(classifier_report(scored), f"{base}/report-{uuid.uuid4().hex}")
+    return scored
 
 
 def classifier_report(scored: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def apply_movie_fixes(spark: SparkSession, data_dir: str, table_dir: str | None
     The corrected rows are merged by id into a versioned table stored per input
     (applying the same fixes again yields the same table), and the number of
     fixes naming no movie is written to a report beside it. Returns the
-    corrected table.
+    corrected rows of the movies that the input holds now; the stored table keeps earlier ones.
     """
     movies = read_table(spark, data_dir, "movies")
     fixes = read_table(spark, data_dir, "movie_fixes")
@@ -77,7 +77,8 @@ def apply_movie_fixes(spark: SparkSession, data_dir: str, table_dir: str | None
     orphans = orphan_fixes(movies, fixes).count()
     spark.createDataFrame([(orphans,)], "orphan_fixes bigint").write.mode("errorifexists").parquet(
         f"{run_dir(spark, 'movie_fix_reports')}")
-    return upsert(spark, corrected, f"{base}/table", ["id"])
+    merged = upsert(spark, corrected, f"{base}/table", ["id"])
+    return merged.join(movies.select("id"), "id", "left_semi")
 
 
 # ---------------------------------------------------------------- dates and text

@@ -434,7 +434,7 @@ def price_strategy_report(spark: SparkSession, data_dir: str, train_share: float
 
     A per-symbol least-squares model of the next close on the row's prices
     and trailing open statistics is fitted on each symbol's earlier 80 % of
-    days (reused from ``model_dir`` when a model for the same input and
+    days, whose next closes lie in them too (reused from ``model_dir`` when a model for the same input and
     settings is stored there). On the later 20 % it predicts the next close;
     each test day is traded on the prediction made the day before, and the
     equity curve is summarised. Predictions joined to their rows are written
@@ -445,13 +445,13 @@ def price_strategy_report(spark: SparkSession, data_dir: str, train_share: float
     w = Window.partitionBy("symbol").orderBy("pos")
     n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     q = q.withColumn("is_test", F.col("pos") >= F.floor(n * train_share)) \
-        .withColumn("next_close", F.lead("close").over(w))
+        .withColumn("next_close", F.lead("close").over(w)).withColumn("learned", ~F.lead("is_test").over(w))
     feats = strategy_features(q)
     params = {"input": table_state(spark, data_dir, "daily_quotes"), "features": STRATEGY_FEATURES,
-              "train_share": train_share, "model": "ols-v1"}
+              "train_share": train_share, "model": "ols-v2"}
     base = model_dir or job_dir(spark, "price_strategy_models")
     coefs, _ = materialize(spark, base, params, lambda: fit_ols(
-        feats.filter(~F.col("is_test") & F.col("next_close").isNotNull()), SYM, STRATEGY_FEATURES, "next_close"))
+        feats.filter(F.col("learned") & F.col("next_close").isNotNull()), SYM, STRATEGY_FEATURES, "next_close"))
     scored = predict_linear(feats, coefs, SYM, STRATEGY_FEATURES, "pred_next")
     scored = scored.withColumn("prediction", F.lag("pred_next").over(w))
     path = out_path or run_dir(spark, "price_strategy_predictions")

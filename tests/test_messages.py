@@ -43,5 +43,7 @@ def test_sentiment_classifier_quality(spark, sf01, tmp_path):
     majority = max(rep["positive_share"], 1 - rep["positive_share"])
     assert rep["accuracy"] >= 0.65 and rep["accuracy"] > majority + 0.1
     assert rep["cross_entropy"] < math.log(2)
+    written = [spark.read.parquet(str(p)).first() for p in (tmp_path / "model").glob("report-*")]
+    assert written == [rep]
     again = ms.sentiment_classifier(spark, sf01, model_dir=str(tmp_path / "model"))
     assert sorted(again.select("msg_id", "prediction").collect()) == sorted(scored.select("msg_id", "prediction").collect())

@@ -99,3 +99,14 @@ def test_revenue_model_quality(spark, tmp_path):
     assert rmse <= 0.9 * base
     csv = spark.read.option("header", True).csv(str(tmp_path / "p"))
     assert csv.columns == ["id", "revenue", "prediction"] and csv.count() == len(pdf)
+
+
+def test_fixed_movies_follow_their_input(spark, odd, tmp_path):
+    movies = spark.read.parquet(f"{odd}/movies.parquet")
+    fixes = spark.read.parquet(f"{odd}/movie_fixes.parquet")
+    some = [r["id"] for r in movies.select("id").orderBy("id").limit(5).collect()]
+    for name, kept in (("all", movies), ("some", movies.where(F.col("id").isin(some)))):
+        kept.write.parquet(f"{tmp_path}/{name}/movies.parquet")
+        fixes.write.parquet(f"{tmp_path}/{name}/movie_fixes.parquet")
+        rows = mv.apply_movie_fixes(spark, f"{tmp_path}/{name}", table_dir=str(tmp_path / "t")).collect()
+        assert sorted(r["id"] for r in rows) == sorted({r["id"] for r in kept.select("id").collect()})

@@ -3,11 +3,14 @@ example and the forecast's fit property."""
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_frames_match
 from lodestar.plans import prices as px
+from lodestar.sources.tables import SCHEMAS
 
 KEY = ["symbol", "date"]
 
@@ -63,3 +66,19 @@ def test_strategy_report_quality(spark, sf01, tmp_path):
         assert r["rmse"] <= 1.05 * base[r["symbol"]]
     again = px.price_strategy_report(spark, sf01, model_dir=str(tmp_path / "m"), out_path=str(tmp_path / "p2"))
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_strategy_learns_from_training_days_only(spark, tmp_path):
+    # Made-up quotes; in one of the two tables, prices jump on the first test day.
+    start = datetime.date(2020, 1, 1)
+    for name, jump in (("calm", 0.0), ("wild", 1000.0)):
+        rows = []
+        for day in range(200):
+            price = 50.0 + (day * 7 % 13) + (jump if day >= 160 else 0)
+            rows.append(("s", (start + datetime.timedelta(day)).strftime("%b %d, %Y"), price, price - 1, price + 2, price - 3, "-", "0%"))
+        spark.createDataFrame(rows, SCHEMAS["daily_quotes"]).write.parquet(f"{tmp_path}/{name}/daily_quotes.parquet")
+        px.price_strategy_report(spark, f"{tmp_path}/{name}", model_dir=f"{tmp_path}/{name}-model", out_path=f"{tmp_path}/{name}-out")
+    calm, wild = (spark.read.parquet(f"{tmp_path}/{name}-out").where("not is_test").orderBy("pos").select("pred_next").toPandas()
+                  for name in ("calm", "wild"))
+    assert len(calm) == 160 and calm["pred_next"].notna().any()
+    assert calm["pred_next"].to_numpy() == pytest.approx(wild["pred_next"].to_numpy(), nan_ok=True)

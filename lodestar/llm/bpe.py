@@ -25,7 +25,7 @@ from lodestar.llm.words import by_bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # White space as the pattern knows it, in runs that its look-ahead would take too deep.
-LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,7 +47,7 @@ class Codec:
     def encode(self, text: str) -> list[int]:
         """Token ids. A long run of white space is one piece, but for its last character if text follows."""
         ids, start = [], 0
-        for run in LONG_SPACE.finditer(text):
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
             end = run.end() - (run.end() < len(text))
             ids += self._encode(text, start, run.start())
             ids += self.plain._encode_single_piece(text[run.start():end])

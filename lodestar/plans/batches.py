@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.custom import batch_score, segment_apply
@@ -82,6 +82,43 @@ def time_major_batches(spark: SparkSession, data_dir: str, chunk: int = 28, batc
     return batches.select("batch", "step", F.col("all.seg_id").alias("seg_ids"), F.col("all.samples").alias("samples"))
 
 
+SEGMENT_DRIFT_SQL = """
+WITH t AS (SELECT acoustic_data::INTEGER AS x FROM (SELECT DISTINCT run_id, pos, acoustic_data FROM lab_signal) WHERE acoustic_data IS NOT NULL),
+s AS (SELECT DISTINCT seg_id, pos, acoustic_data::INTEGER AS x FROM segment_samples),
+v AS (SELECT x FROM t UNION SELECT x FROM s),
+c AS (SELECT v.x, sum(coalesce(n, 0)) OVER (ORDER BY v.x) / (SELECT count(*) FROM t) AS share
+      FROM v LEFT JOIN (SELECT x, count(*) AS n FROM t GROUP BY x) h ON h.x = v.x),
+own AS (SELECT seg_id, c.x, share, sum(coalesce(n, 0)) OVER (PARTITION BY seg_id ORDER BY c.x) / sum(n) OVER (PARTITION BY seg_id) AS own_share
+        FROM (SELECT DISTINCT seg_id FROM s) i CROSS JOIN c LEFT JOIN (SELECT seg_id, x, count(*) AS n FROM s GROUP BY 1, 2) h USING (seg_id, x))
+SELECT seg_id, count(*) AS samples, any_value(distance) AS distance,
+       count(*) FILTER (WHERE x < (SELECT min(x) FROM t) OR x > (SELECT max(x) FROM t)) AS outside
+FROM s JOIN (SELECT seg_id, max(abs(share - own_share)) AS distance FROM own GROUP BY seg_id) USING (seg_id) GROUP BY seg_id
+"""
+
+
+def segment_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed segments are unlike the recordings that models learn from? Their predictions may be held back.
+
+    ``distance`` is the largest gap between a segment's and the recordings' shares of samples up to any value, and
+    ``outside`` counts samples beyond all recorded ones. Samples have 16 bits, so both sides are compared by their
+    counts of values: the recordings' table has 65,536 rows at any scale.
+    """
+    recorded = read_table(spark, data_dir, "lab_signal").dropDuplicates(["run_id", "pos"]).groupBy(
+        F.col("acoustic_data").cast("int").alias("x")).agg(F.count("*").alias("n"))
+    counts = spark.range(-2**15, 2**15).select(F.col("id").cast("int").alias("x")).join(recorded, "x", "left")
+    upto = F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("x"))
+    shares = counts.select("x", upto.alias("upto"), (upto - F.coalesce("n", F.lit(0))).alias("below"),
+                           F.sum("n").over(Window.partitionBy()).alias("all"))
+    own = landed_samples(spark, data_dir).groupBy("seg_id", "x").agg(F.count("*").alias("n")).join(F.broadcast(shares), "x")
+    order, segment = Window.partitionBy("seg_id").orderBy("x"), Window.partitionBy("seg_id")
+    reached, whole = F.sum("n").over(order), F.sum("n").over(segment)
+    # The gap is widest at one of the segment's values, or just before it.
+    gap = F.greatest(F.abs(reached / whole - F.try_divide("upto", "all")), F.abs((reached - F.col("n")) / whole - F.try_divide("below", "all")))
+    beyond = F.when((F.col("upto") == 0) | (F.col("below") == F.col("all")), F.col("n")).otherwise(0)
+    return own.select("seg_id", "n", "all", gap.alias("gap"), beyond.alias("beyond")).groupBy("seg_id").agg(
+        F.sum("n").alias("samples"), F.max("gap").alias("distance"), F.when(F.max("all") > 0, F.sum("beyond")).alias("outside"))
+
+
 def resize_weights(pixels: int, cells: int) -> np.ndarray:
     """How much each of ``cells`` counts in each of ``pixels`` when a line is resized by linear interpolation."""
     at = np.clip((np.arange(pixels) + 0.5) * cells / pixels - 0.5, 0, cells - 1)

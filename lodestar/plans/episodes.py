@@ -147,3 +147,30 @@ def index_series_ingest(spark: SparkSession, data_dir: str, table_dir: str | Non
     out = text_dir or run_dir(spark, "index_series_text")
     merged.write.mode("errorifexists").partitionBy("series_id").option("header", True).csv(out)
     return merged.select("series_id", "year", "month", "value", "fetched_at")
+
+
+INDEX_INFLATION_SQL = "WITH o AS (" + INDEX_SERIES_INGEST_SQL + """)
+SELECT o.series_id, o.year, o.month, o.value, CASE WHEN p.value <> 0 THEN 100 * (o.value / p.value - 1) END AS monthly_change,
+       CASE WHEN q.value <> 0 THEN 100 * (o.value / q.value - 1) END AS yearly_change, a.year_average
+FROM o LEFT JOIN o p ON p.series_id = o.series_id AND 12 * p.year + p.month = 12 * o.year + o.month - 1
+       LEFT JOIN o q ON q.series_id = o.series_id AND q.year = o.year - 1 AND q.month = o.month
+       LEFT JOIN (SELECT series_id, year, avg(value) AS year_average FROM o GROUP BY 1, 2 HAVING count(value) = 12) a
+              ON a.series_id = o.series_id AND a.year = o.year
+"""
+
+
+def index_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast does each index rise? Change to the month before and to the year before in percent, with yearly averages.
+
+    A change is NULL if either month is missing or unknown, or if the earlier value is 0; an average needs all twelve months.
+    """
+    latest = latest_observations(monthly_observations(read_table(spark, data_dir, "series_responses")))
+    months = Window.partitionBy("series_id").orderBy(F.col("year") * 12 + F.col("month"))
+
+    def change(back: int) -> F.Column:
+        earlier = F.first("value").over(months.rangeBetween(-back, -back))
+        return 100 * (F.try_divide("value", earlier) - 1)
+
+    year = Window.partitionBy("series_id", "year")
+    return latest.select("series_id", "year", "month", "value", change(1).alias("monthly_change"), change(12).alias("yearly_change"),
+                         F.when(F.count("value").over(year) == 12, F.avg("value").over(year)).alias("year_average"))

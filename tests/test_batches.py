@@ -75,3 +75,14 @@ def test_images_by_direct_interpolation(spark, sf01):
             np.testing.assert_allclose(r["pixels"][i * side + j], want, rtol=1e-9, atol=1e-12)
         known = [t for _, t in rows_of if t is not None]
         np.testing.assert_allclose(r["label"], np.mean(known), rtol=1e-6) if known else None
+
+
+def test_drift_matches_sql(spark, sf01, tmp_path):
+    assert_frames_match(batches.segment_drift_report(spark, sf01), batches.SEGMENT_DRIFT_SQL, sf01, ["seg_id"], min_rows=5)
+    # Made-up samples: one segment like the recording, one partly and one wholly beyond it.
+    signal = [(1, k, x, None) for k, x in enumerate([0, 1, 2, 3, None])]
+    samples = [("same", k, k, None) for k in range(4)] + [("half", 0, 1, None), ("half", 1, 9, None), ("far", 0, -7, None)]
+    spark.createDataFrame(signal, "run_id long, pos long, acoustic_data short, time_to_failure float").write.parquet(f"{tmp_path}/lab_signal.parquet")
+    spark.createDataFrame(samples, SAMPLES).write.parquet(f"{tmp_path}/segment_samples.parquet")
+    got = {r["seg_id"]: tuple(r)[1:] for r in batches.segment_drift_report(spark, str(tmp_path)).collect()}
+    assert got == {"same": (4, 0.0, 0), "half": (2, 0.5, 1), "far": (1, 1.0, 1)}

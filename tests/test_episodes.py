@@ -13,6 +13,7 @@ from lodestar.plans import episodes as ep
     (ep.episode_score_histogram, ep.EPISODE_SCORE_HISTOGRAM_SQL, ["bin"]),
     (ep.split_by_group, ep.SPLIT_BY_GROUP_SQL, ["episode_id", "step"]),
     (ep.index_series_ingest, ep.INDEX_SERIES_INGEST_SQL, ["series_id", "year", "month"]),
+    (ep.index_inflation_report, ep.INDEX_INFLATION_SQL, ["series_id", "year", "month"]),
 ])
 def test_jobs_match_sql(spark, odd, job, sql, key):
     assert_frames_match(job(spark, odd), sql, odd, key, min_rows=1)

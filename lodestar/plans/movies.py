@@ -352,3 +352,32 @@ def movie_revenue_model(spark: SparkSession, data_dir: str, model_dir: str | Non
         "id", "revenue", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("prediction")).checkpoint()
     write_keyed_csv(scored, out_path or run_dir(spark, "movie_revenue_predictions"))
     return scored
+
+
+# ---------------------------------------------------------------- people
+
+def cast_and_crew(movies: DataFrame) -> DataFrame:
+    """``id``, ``released``, ``revenue`` and ``people``, the distinct ids in a movie's cast and crew."""
+    ids = F.concat(*[F.transform(c, lambda x: x["id"].cast("long")) for c in ("cast", "crew")])
+    return parsed_lists(movies).select(
+        "id", release_date(F.col("release_date")).alias("released"), "revenue",
+        F.array_distinct(F.filter(ids, lambda i: i.isNotNull())).alias("people"))
+
+
+def people_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How did the earlier movies of each movie's cast and crew earn? A revenue feature that never looks ahead.
+
+    Returns ``people``, ``known_people`` (those with an earlier movie), ``past_movies`` (released strictly before and
+    sharing a person, each counted once) and their mean and largest revenue, NULL without any. A movie without a readable date has
+    no past and is nobody's. Work grows with the pairs of movies that a person links, so with the length of careers.
+    """
+    movies = cast_and_crew(read_table(spark, data_dir, "movies"))
+    roles = movies.where("released is not null").select("id", "released", "revenue", F.explode("people").alias("person"))
+    debut = roles.groupBy("person").agg(F.min("released").alias("debut"))
+    known = roles.join(debut, "person").where("debut < released").groupBy("id").agg(F.count("*").alias("known_people"))
+    earlier = roles.select("person", F.col("id").alias("past_id"), F.col("released").alias("before"), F.col("revenue").alias("earned"))
+    past = (roles.join(earlier, "person").where("before < released").select("id", "past_id", "earned").distinct()
+            .groupBy("id").agg(F.count("*").alias("past_movies"), F.avg("earned").alias("past_revenue"), F.max("earned").alias("best_revenue")))
+    return movies.join(known, "id", "left").join(past, "id", "left").select(
+        "id", F.size("people").cast("long").alias("people"), F.coalesce("known_people", F.lit(0)).cast("long").alias("known_people"),
+        F.coalesce("past_movies", F.lit(0)).cast("long").alias("past_movies"), "past_revenue", "best_revenue")

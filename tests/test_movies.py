@@ -110,3 +110,18 @@ def test_fixed_movies_follow_their_input(spark, odd, tmp_path):
         fixes.write.parquet(f"{tmp_path}/{name}/movie_fixes.parquet")
         rows = mv.apply_movie_fixes(spark, f"{tmp_path}/{name}", table_dir=str(tmp_path / "t")).collect()
         assert sorted(r["id"] for r in rows) == sorted({r["id"] for r in kept.select("id").collect()})
+
+
+def test_track_records_never_look_ahead(spark, sf01):
+    movies = {r["id"]: r for r in mv.cast_and_crew(spark.read.parquet(f"{sf01}/movies.parquet")).collect()}
+    rows = mv.people_track_record(spark, sf01).collect()
+    assert len(rows) == len(movies) and any(r["past_movies"] > 1 for r in rows)
+    for r in rows:
+        own = movies[r["id"]]
+        past = [m for m in movies.values() if m["released"] and own["released"] and m["released"] < own["released"]
+                and set(m["people"]) & set(own["people"])]
+        known = set(own["people"]) & {p for m in past for p in m["people"]}
+        earned = [m["revenue"] for m in past]
+        assert (r["people"], r["known_people"], r["past_movies"]) == (len(set(own["people"])), len(known), len(past))
+        assert r["best_revenue"] == max(earned, default=None)
+        assert r["past_revenue"] == (pytest.approx(sum(earned) / len(earned)) if earned else None)

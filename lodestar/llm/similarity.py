@@ -5,7 +5,8 @@ The join is a sparse matrix product of documents by shingles, in blocks:
 1. Equal sets become one. Blocks of the shingle axis count how many of a set's
    shingles occur in any other set. Without three quarters, it has no partner.
 2. The rest are grouped so that any two sets that could link are in one
-   group: such sets share one of their rarest shingles.
+   group: such sets share one of their rarest shingles. Groups of more than
+   one block are cut again where a third of all shingles rules links out.
 3. Each group's product adds up overlaps. Pairs below the bound that
    their sizes set are dropped. Large groups are multiplied in pairs of blocks.
 
@@ -33,6 +34,8 @@ BLOCK_SHINGLES = 4_000_000  # in one block of the shingle axis
 BATCH_BYTES = 16 << 20  # of text whose equal shingles are counted together
 BLOCK_SETS = 1_500  # multiplied at once
 SKETCH_BITS = 20  # of the table of shingle frequencies: a fixed size
+FILTER_BITS = 26  # of the bitmap of rows whose texts are needed again: a fixed size
+PART_BELOW = 2**64 // 3  # shingles that large groups are cut by: a third of each set
 NOBODY = 0xFFFF
 
 
@@ -227,13 +230,19 @@ def overlaps(hashes: list[np.ndarray], width: int = 2048) -> np.ndarray:
     return out
 
 
-def link_sets(hashes: list[np.ndarray], copies: np.ndarray, side: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def link_sets(hashes: list[np.ndarray], copies: np.ndarray, side: np.ndarray | None,
+              unseen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the number of a linked set nearer to its tree's root, and its linked copies.
 
-    With ``side``, only sets of different sides are compared.
+    With ``side``, only sets of different sides are compared. If ``unseen`` shingles of each
+    set are missing from ``hashes``, sets link unless the others rule it out.
     """
     sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
-    linked = overlaps(hashes).astype(np.int64) * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes[None, :])
+    shared = overlaps(hashes).astype(np.int64)
+    if unseen is not None:
+        sizes += unseen
+        shared += np.minimum(unseen[:, None], unseen[None, :])
+    linked = shared * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes[None, :])
     np.fill_diagonal(linked, False)
     if side is not None:
         linked &= side[:, None] != side[None, :]
@@ -258,11 +267,49 @@ def multiply(part: pd.DataFrame) -> pd.DataFrame:
             side = group["side"].to_numpy() if group["crossed"].iloc[0] else None
             ids = group["node"].to_numpy()
             parent, links = link_sets([np.frombuffer(v, np.uint64) for v in group["hashes"]],
-                                      group["copies"].to_numpy(), side)
+                                      group["copies"].to_numpy(), side, group["unseen"].to_numpy())
             out.append(pd.DataFrame({"a": ids, "b": ids[parent], "links": links}))
     return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "links": []})
 
 
+def cut_large(sets: DataFrame, rare: DataFrame, families: DataFrame) -> DataFrame:
+    """``families`` without the large groups that only chance phrases hold together.
+
+    The sets of a large group are dealt to blocks by their smallest shingle, which near copies mostly
+    share. A set also visits the blocks where another set has one of its ``rare`` shingles, and no others.
+    Only a part of each set travels. What it doesn't rule out holds the new groups together.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    large = families.join(sizes.where("blocks > 1"), "family")
+    cells = (sets.select("node", F.substring("hashes", 1, 8).alias("least")).join(large, "node")
+             .select("node", "family", F.pmod(F.xxhash64("least"), "blocks").alias("cell")).checkpoint())
+    if cells.isEmpty():
+        return families
+    parts = cells.groupBy("family", "cell").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+    home = cells.join(parts, ["family", "cell"]).select(
+        "node", F.xxhash64("family", "cell", F.pmod(F.xxhash64("node"), "parts")).alias("home")).checkpoint()
+    seen = rare.join(home, "node")
+    there = seen.select("shingle", F.col("home").alias("other")).distinct()
+    visits = seen.join(there, "shingle").select("node", "home", "other").union(home.select("node", "home", "home")).distinct()
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = [np.frombuffer(v, np.uint64) for v in batch.column(1).to_pylist()]
+            part = [v[:np.searchsorted(v, np.uint64(PART_BELOW))] for v in whole]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([v.tobytes() for v in part], pa.binary()),
+                 pa.array([len(v) - len(p) for v, p in zip(whole, part)], pa.int64())], ["node", "hashes", "unseen"])
+
+    placed = (sets.select("node", "hashes").mapInArrow(shorten, "node long, hashes binary, unseen long")
+              .join(visits, "node").select(
+                  "node", "hashes", "unseen", F.lit(1).cast("long").alias("copies"), F.col("home").alias("side"),
+                  F.lit(0).alias("family"), F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"))
+              .withColumn("crossed", F.col("low") != F.col("high")))
+    near = placed.groupBy("low", "high").applyInPandas(multiply, "a long, b long, links long").select("a", "b")
+    return families.join(large.select("node"), "node", "left_anti").select("node", "family").union(
+        connected_components(near).select("node", "component")).checkpoint()
+
+
 def link_groups(sets: DataFrame, families: DataFrame, count: int) -> DataFrame:
     """Rows ``a``, ``b``, ``links`` of all sets in ``families``: a spanning forest with link counts."""
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
@@ -274,10 +321,34 @@ def link_groups(sets: DataFrame, families: DataFrame, count: int) -> DataFrame:
     placed = (sets.join(families.join(sizes, "family"), "node").withColumn("side", side)
               .select("node", "hashes", "copies", "family", "side",
                       F.explode(F.when(F.col("blocks") == 1, alone).otherwise(pairs)).alias("at"))
-              .select("*", "at.*").withColumn("crossed", F.col("low") != F.col("high")).drop("at"))
+              .select("*", "at.*", F.lit(0).cast("long").alias("unseen"))
+              .withColumn("crossed", F.col("low") != F.col("high")).drop("at"))
     return placed.groupBy("task", "low", "high").applyInPandas(multiply, "a long, b long, links long")
 
 
+def texts_of(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``text`` of all documents in ``rows``, and of few others.
+
+    Other texts are left out by a bitmap of the hashed keys, before any text is shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1 << FILTER_BITS)) + 1
+    pages = (rows.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for page in pages:
+        bits = np.frombuffer(page["bits"], np.uint8)
+        bitmap[(page["page"] - 1) * len(bits):page["page"] * len(bits)] = bits
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(3).to_numpy() - 1
+            yield batch.select([0, 1, 2]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return (documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text")
+            .select("*", slot.alias("slot")).mapInArrow(pick, "doc_id long, text_hash long, text string"))
+
+
 def compare_documents(documents: DataFrame) -> DataFrame:
     """The columns of ``similar_documents``, with ``text_hash`` and ``first`` of every row.
 
@@ -294,7 +365,7 @@ def compare_documents(documents: DataFrame) -> DataFrame:
     total = digests.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     shared = shared_counts(documents, total // BLOCK_SHINGLES + 1)
     likely = (classes.join(shared, "key").where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
-              .select("least.*", "node", "digest", "copies"))
+              .select("least.*", "node", "digest", "copies").checkpoint())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -304,14 +375,14 @@ def compare_documents(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sets)],
                                              ["node", "copies", "hashes"]).filter(right)
 
-    sets = (documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text")
-            .join(likely, ["doc_id", "text_hash"]).select("node", "digest", "copies", "text")
+    sets = (texts_of(documents, likely).join(likely, ["doc_id", "text_hash"]).select("node", "digest", "copies", "text")
             .mapInArrow(measure, "node long, copies long, hashes binary").dropDuplicates(["node"]).checkpoint())
     rare = rare_shingles(sets).checkpoint()
     heads = rare.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     families = connected_components(
         rare.join(heads, "shingle").select(F.col("node").alias("a"), F.col("head").alias("b"))).select(
         "node", F.col("component").alias("family"))
+    families = cut_large(sets, rare, families)
     links = link_groups(sets, families, sets.count()).checkpoint()
     members = connected_components(links.select("a", "b")).join(classes.select("node", "least"), "node")
     leaders = members.groupBy("component").agg(F.min("least").alias("leader"))

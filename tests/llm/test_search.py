@@ -48,6 +48,21 @@ def test_near_copies_match_brute_force(documents, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_chance_phrases_hold_no_group_together(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 6)
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 2**63, 300, dtype=np.uint64) * np.uint64(2) for _ in range(60)]
+    for left, right in zip(sets, sets[1:]):
+        right[0] = left[1]  # one shingle in common
+    sets += [np.append(sets[7][:-k], sets[8][-k:]) for k in range(1, 10)]  # near copies
+    sets = [np.sort(s) for s in sets]
+    rows = spark.createDataFrame([(k, s.tobytes()) for k, s in enumerate(sets)], "node long, hashes binary")
+    rare = spark.createDataFrame([(k, int(v)) for k, s in enumerate(sets) for v in s.view(np.int64)], "node long, shingle long")
+    families = similarity.cut_large(rows, rare, rows.selectExpr("node", "0L AS family")).collect()
+    assert {r["node"] for r in families} == {7, *range(60, 69)}
+    assert len({r["family"] for r in families}) == 1
+
+
 def test_near_copies_of_odd_tables(documents):
     assert similarity.similar_documents(documents([])).count() == 0
     rows = similarity.similar_documents(documents([(7, "a b c"), (7, "a b c"), (None, "a b c"), (8, None)])).collect()

@@ -51,26 +51,35 @@ def window_ends(clean: DataFrame, size: int, per_run: int, seed: int) -> DataFra
                        (F.col("end_offset") - (size - 1)).alias("start_offset"))
 
 
-def windowed_samples(spark: SparkSession, data_dir: str, size: int, per_run: int, seed: int) -> DataFrame:
-    """Every sample of every chosen window, with ``k`` its place in the window."""
-    clean = load_signal(spark, data_dir)
-    ends = window_ends(clean, size, per_run, seed)
-    rows = attach_to_ranges(clean.select("run_id", "offset", "acoustic_data", "time_to_failure"), ends,
-                            ["run_id"], "offset", "start_offset", size)
-    return rows.withColumnRenamed("__k", "k")
+def range_arrays(clean: DataFrame, ranges: DataFrame, by: list[str], length: int, chunk: int = STEP_LENGTH) -> DataFrame:
+    """``samples`` of each range of ``length`` offsets from ``start_offset``, in order, and the countdown at its end.
+
+    The signal is packed into arrays of ``chunk`` samples first, so that a sample
+    in many ranges travels as part of an array and not as a row for each of them.
+    ``by`` names the columns of ``ranges``, with ``run_id``, that tell ranges apart.
+    """
+    packed = clean.groupBy("run_id", F.floor(F.col("offset") / chunk).cast("bigint").alias("chunk")).agg(
+        F.array_sort(F.collect_list(F.struct("offset", "acoustic_data", "time_to_failure"))).alias("rows")).select(
+        "run_id", "chunk", F.transform("rows", lambda r: r["acoustic_data"]).alias("samples"),
+        F.transform("rows", lambda r: r["time_to_failure"]).alias("countdown"))
+    end = F.col("start_offset") + (length - 1)
+    covered = F.sequence(F.floor(F.col("start_offset") / chunk).cast("bigint"), F.floor(end / chunk).cast("bigint"))
+    head = F.col("chunk") * chunk
+    first, last = F.greatest("start_offset", head), F.least(end, head + (chunk - 1))
+    parts = ranges.withColumn("chunk", F.explode(covered)).join(packed, ["run_id", "chunk"]).select(
+        *by, "chunk", F.slice("samples", (first - head + 1).cast("int"), (last - first + 1).cast("int")).alias("samples"),
+        F.when(last == end, F.get("countdown", (end - head).cast("int"))).alias("target"))
+    return parts.groupBy(*by).agg(
+        F.max("target").alias("target"), F.array_sort(F.collect_list(F.struct("chunk", "samples"))).alias("parts")).select(
+        *by, "target", F.flatten(F.transform("parts", lambda p: p["samples"])).alias("samples"))
 
 
 def sample_windows(spark: SparkSession, data_dir: str, size: int = SIZE, per_run: int = 32,
                    seed: int = 42) -> DataFrame:
     """One row per window: its run, number, end offset, the countdown at its last
     sample and the ``size`` samples in order (NULL for dropouts)."""
-    rows = windowed_samples(spark, data_dir, size, per_run, seed)
-    last = F.col("k") == size - 1
-    out = rows.groupBy("run_id", "window", "end_offset").agg(
-        F.max(F.when(last, F.col("time_to_failure"))).alias("target"),
-        F.array_sort(F.collect_list(F.struct("k", "acoustic_data"))).alias("__s"))
-    return out.select("run_id", "window", "end_offset", "target",
-                      F.transform("__s", lambda s: s["acoustic_data"]).alias("samples"))
+    clean = load_signal(spark, data_dir)
+    return range_arrays(clean, window_ends(clean, size, per_run, seed), ["run_id", "window", "end_offset"], size)
 
 
 def _part_stats(z: F.Column, keep: F.Column, prefix: str) -> list[F.Column]:
@@ -93,15 +102,17 @@ def sequence_features(spark: SparkSession, data_dir: str, steps: int = STEPS, le
     kurtosis in excess of 3; quantiles are interpolated.
     """
     size = steps * length
-    rows = windowed_samples(spark, data_dir, size, per_run, seed)
+    clean = load_signal(spark, data_dir)
+    ranges = window_ends(clean, size, per_run, seed).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    ranges = ranges.withColumn("start_offset", F.col("start_offset") + F.col("step") * length)
+    key = ["run_id", "window", "end_offset", "step"]
+    rows = range_arrays(clean, ranges, key, length).select(*key, "target", F.posexplode("samples").alias("__w", "acoustic_data"))
     z = (F.col("acoustic_data").cast("double") - 5.0) / 3.0
-    within = F.col("k") % length
-    rows = rows.withColumn("step", (F.col("k") / length).cast("int")).withColumn("__w", within)
     tenth, hundredth = length - length // 10, length - length // 100
     aggs = (_part_stats(z, F.lit(True), "step") + _part_stats(z, F.col("__w") >= tenth, "tenth")
             + _part_stats(z, F.col("__w") >= hundredth, "hundredth")
-            + [F.max(F.when(F.col("k") == size - 1, F.col("time_to_failure"))).alias("__target")])
-    per_step = rows.groupBy("run_id", "window", "end_offset", "step").agg(*aggs)
+            + [F.max(F.when(F.col("step") == steps - 1, F.col("target"))).alias("__target")])
+    per_step = rows.groupBy(*key).agg(*aggs)
     # the target sits in the last step only; carry it to every step of the window
     target = per_step.groupBy("run_id", "window").agg(F.max("__target").alias("target"))
     return per_step.drop("__target").join(target, ["run_id", "window"])

@@ -11,8 +11,8 @@
   unused, so segments never cross a failure and the whole episode is covered
   evenly.
 
-Windows and segments are attached to samples with a bucketed range join
-(``operators.ranges``); random choices are seeded hashes of the keys, so
+Windows and their steps are cut from arrays of packed samples, jittered segments
+are attached to samples with a bucketed range join (``operators.ranges``); random choices are seeded hashes of the keys, so
 results do not depend on partitioning or on the order rows arrive in.
 """
 

@@ -91,3 +91,15 @@ def test_jittered_segments_are_disjoint_and_inside_episodes(spark, tiny):
             x = rows.acoustic_data.dropna().astype(float)
             assert r["n"] == len(x) and r["mean"] == pytest.approx(x.mean()) and r["std"] == pytest.approx(x.std())
             assert r.label == pytest.approx(rows.time_to_failure.iloc[-1])
+
+
+def test_ranges_are_cut_across_packed_arrays(spark):
+    # made-up signal of 23 samples with dropouts, packed by fours
+    signal = [(1, k, None if k % 6 == 5 else k * k, k / 2) for k in range(23)]
+    clean = spark.createDataFrame(signal, "run_id long, offset long, acoustic_data int, time_to_failure double").repartition(3)
+    starts = [0, 3, 4, 7, 16]
+    ranges = spark.createDataFrame([(1, n, s) for n, s in enumerate(starts)], "run_id long, window int, start_offset long")
+    for length in (1, 4, 7):
+        got = sq.range_arrays(clean, ranges, ["run_id", "window"], length, chunk=4).orderBy("window").collect()
+        assert [(r["samples"], r["target"]) for r in got] == [
+            ([row[2] for row in signal[s:s + length]], signal[s + length - 1][3]) for s in starts]

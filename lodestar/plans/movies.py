@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from lodestar.sources.tables import read_table, table_state
 
 NUMERIC_FIELDS = ["budget", "revenue", "runtime", "popularity"]
 TEXT_FIELDS = ["release_date", "status"]
+PAST_BLOCK = 40_000  # movies that are compared with as many others by one task
+PAST_STRIP = 64  # of them at a time
 FIXED_COLUMNS = ["id", "budget", "revenue", "runtime", "popularity", "release_date", "status"]
 
 # ---------------------------------------------------------------- corrections
@@ -364,20 +368,52 @@ def cast_and_crew(movies: DataFrame) -> DataFrame:
         F.array_distinct(F.filter(ids, lambda i: i.isNotNull())).alias("people"))
 
 
+def past_in_block(movies: pd.DataFrame) -> pd.DataFrame:
+    """For the movies of one block, their past movies in another: how many, and what they earned in all and at most.
+
+    Pairs exist only for a few movies at a time, as marks in a table of movies by past movies.
+    """
+    now, past = movies[~movies["is_past"]], movies[movies["is_past"]]
+    if now.empty or past.empty:
+        return pd.DataFrame({"id": [], "n": [], "total": [], "best": []})
+    people = np.concatenate(past["people"].to_list())
+    column = np.repeat(np.arange(len(past)), past["people"].map(len))
+    order = np.argsort(people, kind="stable")
+    people, column = people[order], column[order]
+    day, earned, out = past["day"].to_numpy(), past["revenue"].to_numpy(), []
+    for at in range(0, len(now), PAST_STRIP):
+        strip = now.iloc[at:at + PAST_STRIP]
+        shared = np.zeros((len(strip), len(past)), bool)
+        for row, own in zip(shared, strip["people"]):
+            for a, b in zip(np.searchsorted(people, own), np.searchsorted(people, own, "right")):
+                row[column[a:b]] = True
+        shared &= day < strip["day"].to_numpy()[:, None]
+        found = [earned[row] for row in shared]
+        out += [(i, len(e), e.sum(), e.max()) for i, e in zip(strip["id"], found) if len(e)]
+    return pd.DataFrame(out, columns=["id", "n", "total", "best"])
+
+
 def people_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """How did the earlier movies of each movie's cast and crew earn? A revenue feature that never looks ahead.
 
     Returns ``people``, ``known_people`` (those with an earlier movie), ``past_movies`` (released strictly before and
     sharing a person, each counted once) and their mean and largest revenue, NULL without any. A movie without a readable date has
-    no past and is nobody's. Work grows with the pairs of movies that a person links, so with the length of careers.
+    no past and is nobody's. Comparisons grow with the pairs of movies that a person links, but what is shuffled doesn't.
     """
     movies = cast_and_crew(read_table(spark, data_dir, "movies"))
-    roles = movies.where("released is not null").select("id", "released", "revenue", F.explode("people").alias("person"))
+    roles = movies.where("released is not null").select("id", "released", F.explode("people").alias("person"))
     debut = roles.groupBy("person").agg(F.min("released").alias("debut"))
     known = roles.join(debut, "person").where("debut < released").groupBy("id").agg(F.count("*").alias("known_people"))
-    earlier = roles.select("person", F.col("id").alias("past_id"), F.col("released").alias("before"), F.col("revenue").alias("earned"))
-    past = (roles.join(earlier, "person").where("before < released").select("id", "past_id", "earned").distinct()
-            .groupBy("id").agg(F.count("*").alias("past_movies"), F.avg("earned").alias("past_revenue"), F.max("earned").alias("best_revenue")))
+    # Every two blocks of movies meet in one group: a movie travels once for each block, and pairs of movies never.
+    dated = movies.where("released is not null and size(people) > 0").select(
+        "id", F.unix_date("released").alias("day"), "revenue", "people")
+    blocks = dated.count() // PAST_BLOCK + 1
+    own, each = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    placed = dated.select("*", F.lit(False).alias("is_past"), own.alias("block"), each.alias("past_block")).union(
+        dated.select("*", F.lit(True).alias("is_past"), each.alias("block"), own.alias("past_block")))
+    past = (placed.groupBy("block", "past_block").applyInPandas(past_in_block, "id long, n long, total double, best double")
+            .groupBy("id").agg(F.sum("n").alias("past_movies"), (F.sum("total") / F.sum("n")).alias("past_revenue"),
+                               F.max("best").alias("best_revenue")))
     return movies.join(known, "id", "left").join(past, "id", "left").select(
         "id", F.size("people").cast("long").alias("people"), F.coalesce("known_people", F.lit(0)).cast("long").alias("known_people"),
         F.coalesce("past_movies", F.lit(0)).cast("long").alias("past_movies"), "past_revenue", "best_revenue")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frames import assert_frames_match
 from lodestar.plans import movies as mv
+from lodestar.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("job,sql,key", [
@@ -125,3 +126,19 @@ def test_track_records_never_look_ahead(spark, sf01):
         assert (r["people"], r["known_people"], r["past_movies"]) == (len(set(own["people"])), len(known), len(past))
         assert r["best_revenue"] == max(earned, default=None)
         assert r["past_revenue"] == (pytest.approx(sum(earned) / len(earned)) if earned else None)
+
+
+def test_one_long_career_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mv, "PAST_BLOCK", 100)
+    monkeypatch.setattr(mv, "PAST_STRIP", 7)
+    columns = spark.createDataFrame([], SCHEMAS["movies"]).columns
+    cast = '[{"cast_id": 1, "id": 5, "name": "Made Up", "gender": 1}]'
+    movies = spark.range(400).select(*[{
+        "id": F.col("id"), "revenue": F.col("id").cast("double"), "cast": F.lit(cast),
+        "release_date": F.concat(F.lit("1/1/"), F.lpad((F.col("id") % 10).cast("string"), 2, "0"))}.get(
+            c, F.lit(None).cast("string")).alias(c) for c in columns])
+    monkeypatch.setattr(mv, "read_table", lambda *_: movies)
+    for row in mv.people_track_record(spark, "").collect():
+        past = [k for k in range(400) if k % 10 < row["id"] % 10]
+        assert (row["past_movies"], row["best_revenue"]) == (len(past), max(past, default=None))
+        assert row["past_revenue"] == (pytest.approx(sum(past) / len(past)) if past else None)

@@ -2,11 +2,12 @@
 
 The join is a sparse matrix product of documents by shingles, in blocks:
 
-1. Equal sets become one. Blocks of the shingle axis count how many of a set's
-   shingles occur in any other set. Without three quarters, it has no partner.
+1. Equal sets become one. Blocks of half the shingle axis count how many of a
+   set's shingles occur in any other set. If more than a quarter of the whole
+   set occurs nowhere else, it has no partner.
 2. The rest are grouped so that any two sets that could link are in one
-   group: such sets share one of their rarest shingles. Groups of more than
-   one block are cut again where a third of all shingles rules links out.
+   group: such sets share one of their rarest shingles. Groups of many blocks
+   are cut again where a third of all shingles rules links out.
 3. Each group's product adds up overlaps. Pairs below the bound that
    their sizes set are dropped. Large groups are multiplied in pairs of blocks.
 
@@ -21,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
@@ -33,8 +34,10 @@ PERCENT = 75
 BLOCK_SHINGLES = 4_000_000  # in one block of the shingle axis
 BATCH_BYTES = 16 << 20  # of text whose equal shingles are counted together
 BLOCK_SETS = 1_500  # multiplied at once
-SKETCH_BITS = 20  # of the table of shingle frequencies: a fixed size
+CUT_BLOCKS = 4  # groups of no more blocks are multiplied as they are
+MOST_SEEN = 0xFFFF  # more frequent shingles count as equally frequent
 FILTER_BITS = 26  # of the bitmap of rows whose texts are needed again: a fixed size
+COUNTED_BELOW = 2**63  # shingles that partners are looked for by: half of each set
 PART_BELOW = 2**64 // 3  # shingles that large groups are cut by: a third of each set
 NOBODY = 0xFFFF
 
@@ -72,14 +75,18 @@ def digest_sets(documents: DataFrame) -> DataFrame:
 
 
 def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
-    """``key`` of each set and how many of its shingles occur elsewhere.
+    """``key`` of each set and how many of its shingles may occur elsewhere.
+
+    Only half of the shingle axis is counted, since a set without a partner mostly shows there;
+    the other half may all occur elsewhere.
 
     A batch's equal shingles are counted on the spot, so a frequent one travels once a batch,
-    and the counts of all blocks return to the batch in which they originate. Shingles that are compared by some of their bits may count too much, never too little.
+    and the counts of all blocks return to the batch in which they originate. Shingles that are
+    compared by some of their bits may count too much, never too little.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        edges = (np.arange(1, blocks, dtype=object) * 2**64 // blocks).astype(np.uint64)
+        edges = (np.arange(1, blocks, dtype=object) * COUNTED_BELOW // blocks).astype(np.uint64)
         for whole in by_bytes(batches, limit=BATCH_BYTES):
             for batch in (whole.slice(at, NOBODY) for at in range(0, whole.num_rows, NOBODY)):
                 sets = {short_key(xxhash.xxh3_128_digest(s.tobytes())): s
@@ -87,22 +94,24 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
                 if not sets:
                     continue
                 keys = np.fromiter(sets, np.int64, len(sets))
-                owners = np.repeat(np.arange(len(sets), dtype=np.uint16), list(map(len, sets.values())))
-                hashes = np.concatenate(list(sets.values()))
+                counted = [s[:np.searchsorted(s, np.uint64(COUNTED_BELOW))] for s in sets.values()]
+                uncounted = [len(s) - len(c) for s, c in zip(sets.values(), counted)]
+                owners = np.repeat(np.arange(len(sets), dtype=np.uint16), list(map(len, counted)))
+                hashes = np.concatenate(counted)
                 sets.clear()
+                counted.clear()
                 order = np.argsort(hashes)
                 hashes, owners = hashes[order], owners[order]
-                first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-                alone = first & np.concatenate([first[1:], [True]])
-                local = np.bincount(owners[~alone], minlength=len(keys)).astype(np.int32)
+                first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
+                alone = first & np.concatenate([first[1:], [True]])[:len(hashes)]
+                local = (np.bincount(owners[~alone], minlength=len(keys)) + uncounted).astype(np.int32)
                 owners = np.where(alone, owners, NOBODY)[first].astype(np.uint16)
                 hashes = hashes[first]
                 cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
                 origin = int(keys[0])
                 rows = [(origin % blocks, origin, keys.tobytes(), b"", b"", local.tobytes())]
                 for block, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    part = (hashes[a:b] * np.uint64(blocks) >> np.uint64(32)).astype(np.uint32) if blocks > 1 else (
-                        hashes[a:b] >> np.uint64(32)).astype(np.uint32)
+                    part = (hashes[a:b] * np.uint64(2 * blocks) >> np.uint64(32)).astype(np.uint32)
                     present, own = np.unique(owners[a:b], return_inverse=True)
                     names = keys[present[present < NOBODY]]
                     own = np.where(owners[a:b] == NOBODY, NOBODY, own).astype(np.uint16)
@@ -145,52 +154,64 @@ def shared_counts(documents: DataFrame, blocks: int) -> DataFrame:
         .groupBy("key").agg(F.max("shared").alias("shared")))
 
 
-def frequency_sketch(sets: DataFrame) -> np.ndarray:
-    """How many shingles fall into each of 2**SKETCH_BITS buckets, over all ``sets``."""
-    parts, width = 16, (1 << SKETCH_BITS) // 16
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                np.add.at(total, np.frombuffer(value, np.uint64) >> np.uint64(64 - SKETCH_BITS), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), pa.array(
-            [total[k * width:(k + 1) * width].tobytes() for k in range(parts)])], ["part", "counts"])
-
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(v, np.int64) for v in frame["counts"])
-        return pd.DataFrame({"part": frame["part"][:1], "counts": [total.tobytes()]})
-
-    rows = (sets.select("hashes").mapInArrow(count, "part long, counts binary")
-            .groupBy("part").applyInPandas(add, "part long, counts binary").collect())
-    out = np.zeros(1 << SKETCH_BITS, np.int64)
-    for row in rows:
-        out[row["part"] * width:(row["part"] + 1) * width] = np.frombuffer(row["counts"], np.int64)
-    return out
-
-
 def rare_shingles(sets: DataFrame) -> DataFrame:
-    """``shingle`` and ``node`` for the rarest shingles of each set.
+    """``node`` and ``shingle`` for the rarest shingles of each set.
 
     Two sets of which three quarters overlap share one of the quarter, and one
-    more, that come first in any common order; here, of frequency.
+    more, that come first in any common order; here, of frequency. Frequencies
+    are counted for blocks of the shingle axis and return to the packs of sets
+    that they came from, so no task holds them all.
     """
-    frequency = sets.sparkSession.sparkContext.broadcast(frequency_sketch(sets))
+    total = sets.agg(F.coalesce(F.sum(F.length("hashes")), F.lit(0))).first()[0] // 8
+    blocks = 4 * total // BLOCK_SHINGLES + 1
+    edges = (np.arange(1, blocks, dtype=object) * 2**64 // blocks).astype(np.uint64)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for value in batch.column(1).to_pylist():
-                hashes = np.frombuffer(value, np.uint64)
-                seen = frequency.value[hashes >> np.uint64(64 - SKETCH_BITS)]
-                size = len(hashes) - -(-PERCENT * len(hashes) // 100) + 1
-                first = np.lexsort((hashes, seen))[:size]
-                out.append(hashes[first[seen[first] > 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))],
-                                             ["node", "shingles"])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "hashes"):
+            nodes, values = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes[:1]), pa.array([nodes.tobytes()]),
+                 pa.array([np.fromiter(map(len, values), np.int64, len(values)).tobytes()]), pa.array([b"".join(values)])],
+                ["origin", "nodes", "lengths", "hashes"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "hashes"):  # the same packs as above
+            hashes, seen = np.unique(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64), return_counts=True)
+            cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
+            seen = np.minimum(seen, MOST_SEEN).astype(np.uint16)
+            # Within a block, 32 bits tell shingles apart; two that agree count as equally frequent.
+            hashes = (hashes * np.uint64(blocks) >> np.uint64(32)).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(blocks), pa.int64()), pa.array([batch.column(0)[0].as_py()] * blocks, pa.int64()),
+                 pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]),
+                 pa.array([seen[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])], ["block", "origin", "hashes", "seen"])
 
-    return (sets.select("node", "hashes").mapInArrow(pick, "node long, shingles array<long>")
-            .select("node", F.explode("shingles").alias("shingle")))
+    def count(part: pd.DataFrame) -> pd.DataFrame:
+        ends = np.cumsum([0, *(len(v) // 2 for v in part["seen"])])
+        _, at = np.unique(np.frombuffer(b"".join(part["hashes"]), np.uint32), return_inverse=True)
+        seen = np.bincount(at, np.frombuffer(b"".join(part["seen"]), np.uint16))
+        seen = np.minimum(seen, MOST_SEEN).astype(np.uint16)[at]
+        return pd.DataFrame({"block": part["block"], "origin": part["origin"],
+                             "seen": [seen[a:b].tobytes() for a, b in zip(ends, ends[1:])]})
+
+    def pick(packed: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        nodes, lengths, values = (np.frombuffer(packed[c].iloc[0], t) for c, t in (
+            ("nodes", np.int64), ("lengths", np.int64), ("hashes", np.uint64)))
+        sizes = lengths // 8
+        _, at = np.unique(values, return_inverse=True)
+        seen = np.frombuffer(b"".join(counts.sort_values("block")["seen"]), np.uint16)[at]
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        order = np.lexsort((values, seen, owner))
+        place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = order[place < np.repeat(sizes - -(-PERCENT * sizes // 100) + 1, sizes)]
+        first = first[seen[first] > 1]
+        return pd.DataFrame({"node": nodes[owner[first]], "shingle": values[first].view(np.int64)})
+
+    rows = sets.select("node", "hashes")
+    packs = rows.mapInArrow(pack, "origin long, nodes binary, lengths binary, hashes binary")
+    counts = (rows.mapInArrow(deal, "block long, origin long, hashes binary, seen binary")
+              .groupBy("block").applyInPandas(count, "block long, origin long, seen binary"))
+    return packs.groupBy("origin").cogroup(counts.groupBy("origin")).applyInPandas(pick, "node long, shingle long")
 
 
 def overlaps(hashes: list[np.ndarray], width: int = 2048) -> np.ndarray:
@@ -237,16 +258,19 @@ def link_sets(hashes: list[np.ndarray], copies: np.ndarray, side: np.ndarray | N
     With ``side``, only sets of different sides are compared. If ``unseen`` shingles of each
     set are missing from ``hashes``, sets link unless the others rule it out.
     """
-    sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
-    shared = overlaps(hashes).astype(np.int64)
-    if unseen is not None:
-        sizes += unseen
-        shared += np.minimum(unseen[:, None], unseen[None, :])
-    linked = shared * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes[None, :])
-    np.fill_diagonal(linked, False)
-    if side is not None:
-        linked &= side[:, None] != side[None, :]
-    links = linked @ copies
+    unseen = np.zeros(len(hashes), np.int64) if unseen is None else unseen
+    sizes = np.fromiter(map(len, hashes), np.int64, len(hashes)) + unseen
+    shared = overlaps(hashes)
+    linked, links = np.zeros(shared.shape, bool), np.zeros(len(hashes), np.int64)
+    for at in range(0, len(hashes), 256):  # a strip at a time, since whole matrices of wide numbers take much memory
+        rows = slice(at, at + 256)
+        both = shared[rows].astype(np.int64) + np.minimum(unseen[rows, None], unseen)
+        linked[rows] = both * (100 + PERCENT) >= PERCENT * (sizes[rows, None] + sizes)
+        if side is not None:
+            linked[rows] &= side[rows, None] != side
+        np.fill_diagonal(linked[rows, at:], False)
+        links[rows] = linked[rows] @ copies
+    del shared
     parent, seen = np.arange(len(hashes)), np.zeros(len(hashes), bool)
     for root in range(len(hashes)):
         todo = [] if seen[root] else [root]
@@ -280,7 +304,7 @@ def cut_large(sets: DataFrame, rare: DataFrame, families: DataFrame) -> DataFram
     Only a part of each set travels. What it doesn't rule out holds the new groups together.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    large = families.join(sizes.where("blocks > 1"), "family")
+    large = families.join(sizes.where(F.col("blocks") > CUT_BLOCKS), "family")
     cells = (sets.select("node", F.substring("hashes", 1, 8).alias("least")).join(large, "node")
              .select("node", "family", F.pmod(F.xxhash64("least"), "blocks").alias("cell")).checkpoint())
     if cells.isEmpty():
@@ -363,7 +387,7 @@ def compare_documents(documents: DataFrame) -> DataFrame:
                     F.count("*").alias("copies"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     total = digests.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    shared = shared_counts(documents, total // BLOCK_SHINGLES + 1)
+    shared = shared_counts(documents, total // 2 // BLOCK_SHINGLES + 1)
     likely = (classes.join(shared, "key").where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
               .select("least.*", "node", "digest", "copies").checkpoint())
 
@@ -375,12 +399,12 @@ def compare_documents(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sets)],
                                              ["node", "copies", "hashes"]).filter(right)
 
-    sets = (texts_of(documents, likely).join(likely, ["doc_id", "text_hash"]).select("node", "digest", "copies", "text")
-            .mapInArrow(measure, "node long, copies long, hashes binary").dropDuplicates(["node"]).checkpoint())
+    sets = (texts_of(documents, likely).join(likely, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash", "text"])
+            .select("node", "digest", "copies", "text")
+            .mapInArrow(measure, "node long, copies long, hashes binary").checkpoint())
     rare = rare_shingles(sets).checkpoint()
-    heads = rare.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(
-        rare.join(heads, "shingle").select(F.col("node").alias("a"), F.col("head").alias("b"))).select(
+    head = F.min("node").over(Window.partitionBy("shingle"))
+    families = connected_components(rare.select(F.col("node").alias("a"), head.alias("b"))).select(
         "node", F.col("component").alias("family"))
     families = cut_large(sets, rare, families)
     links = link_groups(sets, families, sets.count()).checkpoint()

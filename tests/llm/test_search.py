@@ -63,6 +63,17 @@ def test_chance_phrases_hold_no_group_together(spark, monkeypatch):
     assert len({r["family"] for r in families}) == 1
 
 
+def test_rare_shingles_are_told_apart_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 100)
+    step = 2**34  # all shingles are close neighbours on their axis
+    common, twins = np.arange(20) * step, (np.arange(8) + 500) * step
+    sets = [np.append(common, (np.arange(8) + 30 + 8 * k) * step) for k in range(10)] + [np.append(common, twins)] * 2
+    rows = spark.createDataFrame([(k, np.sort(s).astype(np.uint64).tobytes()) for k, s in enumerate(sets)],
+                                 "node long, hashes binary")
+    found = {(r["node"], r["shingle"]) for r in similarity.rare_shingles(rows).collect()}
+    assert found == {(k, int(v)) for k in (10, 11) for v in twins}
+
+
 def test_near_copies_of_odd_tables(documents):
     assert similarity.similar_documents(documents([])).count() == 0
     rows = similarity.similar_documents(documents([(7, "a b c"), (7, "a b c"), (None, "a b c"), (8, None)])).collect()

@@ -79,13 +79,16 @@ def fit_lad(df: DataFrame, group: list[str], features: list[str], label: str, it
 
     Iteratively reweighted least squares: start from the least-squares fit, then
     refit with row weights 1 / max(|residual|, eps). Each step is one distributed
-    aggregation of the weighted normal equations; the small coefficient table is
-    checkpointed so that the plan does not grow with the number of steps.
+    aggregation of the weighted normal equations; the coefficients, one small row
+    per group, are fetched after each so that the plan does not grow with the steps.
     """
-    coefs = fit_ols(df, group, features, label).checkpoint()
+    def fetched(coefs: DataFrame) -> DataFrame:
+        return df.sparkSession.createDataFrame(coefs.collect(), coefs.schema)
+
+    coefs = fetched(fit_ols(df, group, features, label))
     for _ in range(iterations):
         scored = predict_linear(df, coefs, group, features, "__fit")
         weighted = scored.withColumn(
             "__w", 1.0 / F.greatest(F.abs(F.col(label).cast("double") - F.col("__fit")), F.lit(eps)))
-        coefs = fit_ols(weighted, group, features, label, weight="__w").checkpoint()
+        coefs = fetched(fit_ols(weighted, group, features, label, weight="__w"))
     return coefs

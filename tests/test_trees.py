@@ -37,3 +37,12 @@ def test_cut_ensemble_equals_a_shorter_fit(rows):
     want, got = (np.array(m.transform(train).select("prediction").toPandas()) for m in (short, cut))
     assert np.allclose(want, got)
     assert np.allclose(cut.featureImportances.toArray(), short.featureImportances.toArray())
+
+
+def test_a_round_costs_no_cluster_job(spark, rows):
+    spark.sparkContext.setJobGroup("boosting", "jobs of one fit")
+    try:
+        _, rounds = trees.fit_boosted(rows, ["a", "b"], "y", "valid", patience=40)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < rounds / 4
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

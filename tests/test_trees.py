@@ -46,3 +46,12 @@ def test_a_round_costs_no_cluster_job(spark, rows):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < rounds / 4
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_importances_are_shares_over_all_blocks(rows, monkeypatch):
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 100)
+    flat = rows.selectExpr("*", "1.0 as same")
+    model = trees.fit_boosted(flat, ["a", "same", "b"], "y", "valid", patience=5)[0].stages[-1]
+    assert {len(blocks) for blocks in model.trees} == {4}
+    shares = model.featureImportances.toArray()
+    assert shares.sum() == pytest.approx(1) and shares[1] == 0 and min(shares[0], shares[2]) > 0.05

@@ -55,3 +55,11 @@ def test_importances_are_shares_over_all_blocks(rows, monkeypatch):
     assert {len(blocks) for blocks in model.trees} == {4}
     shares = model.featureImportances.toArray()
     assert shares.sum() == pytest.approx(1) and shares[1] == 0 and min(shares[0], shares[2]) > 0.05
+
+
+def test_longer_fit_goes_on_from_its_trees(rows):
+    grown = trees.fit_boosted(rows, ["a", "b"], "y", "valid", loss="absolute", patience=5)[0].stages[-1].trees
+    whole = trees.fit_boosted(rows, ["a", "b"], "y", "valid", loss="absolute", patience=60)[0].stages[-1].trees
+    assert min(len(grown), len(whole)) > 10
+    for (a,), (b,) in zip(grown, whole):
+        assert all(np.allclose(u, v) for u, v in zip(a, b))

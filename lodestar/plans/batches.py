@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.custom import batch_score, segment_apply
-from lodestar.operators.ordering import global_position
+from lodestar.operators.ordering import distinct_by_key, global_position
 from lodestar.plans.motion import end_aligned_windows
 from lodestar.plans.signal import load_signal
 from lodestar.session import run_dir, shared_dir
@@ -103,7 +103,7 @@ def segment_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outside`` counts samples beyond all recorded ones. Samples have 16 bits, so both sides are compared by their
     counts of values: the recordings' table has 65,536 rows at any scale.
     """
-    recorded = read_table(spark, data_dir, "lab_signal").dropDuplicates(["run_id", "pos"]).groupBy(
+    recorded = distinct_by_key(read_table(spark, data_dir, "lab_signal"), ["run_id", "pos"]).groupBy(
         F.col("acoustic_data").cast("int").alias("x")).agg(F.count("*").alias("n"))
     counts = spark.range(-2**15, 2**15).select(F.col("id").cast("int").alias("x")).join(recorded, "x", "left")
     upto = F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("x"))

@@ -24,6 +24,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.ordering import distinct_by_key
 from lodestar.session import path_exists
 from lodestar.sources.tables import SCHEMAS, table_path
 
@@ -93,7 +94,7 @@ def read_error_report(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "run_id bigint, pos bigint, time_to_failure double, prediction double, rel_error double"
     if not path_exists(spark, f"{out_dir}/_spark_metadata"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_dir).dropDuplicates(["run_id", "pos"])
+    return distinct_by_key(spark.read.schema(schema).parquet(out_dir), ["run_id", "pos"])
 
 
 # ---------------------------------------------------------------- landed segment scoring

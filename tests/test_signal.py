@@ -149,3 +149,8 @@ def test_feature_cache_reuses_and_separates(spark, sf01, tmp_path):
     assert built_a and not built_b and built_c
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() != c.count()
+
+
+def test_rolling_values_are_not_shuffled(spark, sf01):
+    plan = sig.segment_rolling_summary(spark, sf01, size=SIZE)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan  # several rolling values for each sample would be rows of their own

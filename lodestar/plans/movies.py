@@ -15,7 +15,7 @@ from lodestar.functions.columns import md5_int
 from lodestar.models.trees import fit_boosted
 from lodestar.functions.nested import LIST_SCHEMAS, failed, parse_list, parsed_or_empty
 from lodestar.operators.ordering import seeded_bucket
-from lodestar.session import job_dir, path_exists, rename_path, run_dir
+from lodestar.session import job_dir, path_exists, rename_path, run_dir, shared_dir
 from lodestar.sources.sinks import fingerprint, upsert, write_keyed_csv
 from lodestar.sources.tables import read_table, table_state
 
@@ -338,11 +338,13 @@ def movie_revenue_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     input and settings and reused when present. Predictions (revenue =
     exp(prediction) - 1, at least 0) are written as a keyed CSV with a header.
     """
-    feats = movie_feature_table(spark, data_dir).withColumn("label", F.col("log_revenue"))
+    shared_dir(spark)
+    # stored once: fitting and scoring would each parse all list texts again
+    feats = movie_feature_table(spark, data_dir).withColumn("label", F.col("log_revenue")).checkpoint()
     train = feats.filter(training_movie()).withColumn("is_valid", seeded_bucket(seed, 100, "id") < 20)
     test = feats.filter(~training_movie())
     inputs = [table_state(spark, data_dir, t) for t in ("movies", "movie_fixes")]
-    params = {"input": inputs, "features": FEATURES, "model": "gbt-v1", "seed": seed}
+    params = {"input": inputs, "features": FEATURES, "model": "gbt-v2", "seed": seed}
     path = f"{model_dir or job_dir(spark, 'movie_revenue_models')}/fp={fingerprint(params)}"
     if path_exists(spark, path):
         model = PipelineModel.load(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
@@ -63,3 +64,16 @@ def test_longer_fit_goes_on_from_its_trees(rows):
     assert min(len(grown), len(whole)) > 10
     for (a,), (b,) in zip(grown, whole):
         assert all(np.allclose(u, v) for u, v in zip(a, b))
+
+
+def test_blocks_predict_like_one_ensemble_and_can_be_stored(rows, monkeypatch, tmp_path):
+    def error(model):
+        found = model.transform(rows).toPandas()
+        return np.mean((found.prediction - found.y) ** 2)
+
+    one = error(trees.fit_boosted(rows, ["a", "b"], "y", "valid", patience=20)[0])
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 160)
+    model, _ = trees.fit_boosted(rows, ["a", "b"], "y", "valid", patience=20)
+    model.save(str(tmp_path / "model"))
+    assert error(PipelineModel.load(str(tmp_path / "model"))) == pytest.approx(error(model))
+    assert one < 1 and error(model) < 2  # labels have a variance of about 20

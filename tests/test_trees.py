@@ -75,6 +75,15 @@ def test_absolute_loss_reaches_every_row():
     assert np.abs(y - sum(trees.tree_values(x, *tree[:3]) for tree in grown)).max() < 0.1
 
 
+def test_a_settled_fit_adds_nothing():
+    # made-up rows, each five times
+    rng = np.random.default_rng(2)
+    x, y = np.repeat(rng.normal(size=(6, 50)), 5, axis=1), np.repeat(rng.uniform(0, 15, 50), 5)
+    *_, last = trees.grow_block(x, y, [], 1500, "absolute", maxDepth=3, stepSize=0.05, subsamplingRate=0.8,
+                                minInstancesPerNode=1, maxBins=32, seed=5)
+    assert not last[2].any()
+
+
 def test_blocks_predict_like_one_ensemble_and_can_be_stored(rows, monkeypatch, tmp_path):
     def error(model):
         found = model.transform(rows).toPandas()

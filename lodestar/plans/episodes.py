index_series_ingest: write each series' text table in one task

Symptom: Every write task opened a file for every series it met, so text files, and the CPU time to write them, grew with tasks times series.
Evidence: Over 3,000 responses the text write was the slowest stage: two tasks, 482 task seconds and 252 JVM CPU seconds a GB in all. Over 300 responses it was 53 and 36.
Fix: The merged observations are dealt out by series before they are written, so each series has one file. A series has at most twelve rows a year, so no task grows large.
Effect: at 1 GB of input CPU 477 -> 200 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2196 -> 455 s, shuffle 0.19 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 206 -> 27 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 473 -> 190 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -145,7 +145,8 @@ def index_series_ingest(spark: SparkSession, data_dir: str, table_dir: str | Non
     base = table_dir or f"{job_dir(spark, 'index_series')}/fp={fingerprint({'input': data_dir})}"
     merged = upsert(spark, latest, f"{base}/table", ["series_id", "year", "month"], order=["fetched_at", "response_id"])
     out = text_dir or run_dir(spark, "index_series_text")
-    merged.write.mode("errorifexists").partitionBy("series_id").option("header", True).csv(out)
+    # One task writes a whole series, which has at most twelve rows a year, so files grow with the series alone.
+    merged.repartition("series_id").write.mode("errorifexists").partitionBy("series_id").option("header", True).csv(out)
     return merged.select("series_id", "year", "month", "value", "fetched_at")
 
 
